@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions import keywords
 from tidewatch.functions.sentiment import with_sentiment
 from tidewatch.operators import analytics as A
 from tidewatch.operators import enrich
@@ -36,6 +37,12 @@ def flag_posts_whole_word(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("id", "run_date", "ai_related")
 
 
+FLAG_POSTS_WHOLE_WORD_SQL = f"""WITH {FLAGGED_POSTS_CTE}
+SELECT id, run_date, regexp_matches(_t, '(^|[^\\p{{L}}\\p{{Nd}}])(?:{'|'.join(keywords.POST_KEYWORDS)})([^\\p{{L}}\\p{{Nd}}]|$)')
+  AS ai_related
+FROM flagged_posts"""
+
+
 def flag_repos(spark: SparkSession, folder: str) -> DataFrame:
     """AI flag of every repository snapshot (keywords in name and description)."""
     return C.repos(spark, folder).select("id", "run_date", "ai_related")
@@ -280,6 +287,19 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return A.null_profile({name: T.read_table(spark, folder, name) for name in T.SNAPSHOT_TABLES})
 
 
+def _null_profile_sql(name: str) -> str:
+    # Values are turned into text with NULL as a marker, so the unpivot keeps them.
+    return f"""SELECT '{name}' AS table_name, column_name, count(*) AS rows,
+       count(*) FILTER (WHERE v = chr(0)) AS nulls,
+       100.0 * count(*) FILTER (WHERE v = chr(0)) / count(*) AS null_percentage
+FROM (UNPIVOT (SELECT coalesce(COLUMNS(*)::VARCHAR, chr(0)) FROM {name})
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name"""
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(_null_profile_sql(name) for name in T.SNAPSHOT_TABLES)
+
+
 def latest_post_state(spark: SparkSession, folder: str) -> DataFrame:
     """Newest state of each post with first-seen date, snapshot count and score gain."""
     return A.latest_post_state(T.read_table(spark, folder, T.POSTS))
