@@ -94,9 +94,10 @@ def flagged_since_midnight(minimum: int) -> Callable[[dt.datetime], Column]:
     return expr
 
 
-def none_where(cond: Callable[[dt.datetime], Column] | Column) -> Callable[[dt.datetime], Column]:
+def none_where(cond: Callable[[dt.datetime], Column]) -> Callable[[dt.datetime], Column]:
+    """Rule: no row meets ``cond`` (built at evaluation time, given the clock)."""
     def expr(as_of: dt.datetime) -> Column:
-        c = cond(as_of) if callable(cond) else cond
+        c = cond(as_of)
         return F.count_if(F.coalesce(c, F.lit(False))) == 0
     return expr
 
@@ -108,7 +109,7 @@ POSTS_SUITE = Suite(
     rules=(
         Rule("ai_posts_minimum", "business", flagged_since_midnight(2)),
         Rule("sentiment_range_check", "business",
-             none_where((F.col("sentiment_score") < -1) | (F.col("sentiment_score") > 1))),
+             none_where(lambda _: (F.col("sentiment_score") < -1) | (F.col("sentiment_score") > 1))),
         Rule("reasonable_comment_ratio", "sql", lambda as_of: F.avg(
             F.when(F.col("score") > 0, F.col("num_comments").cast("double") / F.col("score"))) < 5),
     ),
@@ -119,7 +120,7 @@ REPOS_SUITE = Suite(
     "github_repos", min_records=5, max_null_fraction=0.30,
     rules=(
         Rule("ai_repos_minimum", "business", flagged_since_midnight(2)),
-        Rule("stars_non_negative", "business", none_where(F.col("stars") < 0)),
+        Rule("stars_non_negative", "business", none_where(lambda _: F.col("stars") < 0)),
         Rule("no_future_repos", "sql", none_where(lambda as_of: F.col("created_at") > _as_of(as_of))),
     ),
     distributions=(Distribution("stars_distribution", "stars", 8.0),),
@@ -128,8 +129,8 @@ REPOS_SUITE = Suite(
 COINS_SUITE = Suite(
     "crypto_data", min_records=20, max_null_fraction=0.10,
     rules=(
-        Rule("prices_positive", "business", none_where(F.col("current_price") <= 0)),
-        Rule("reasonable_price_changes", "sql", none_where(F.abs(F.col("price_change_24h")) > 1000)),
+        Rule("prices_positive", "business", none_where(lambda _: F.col("current_price") <= 0)),
+        Rule("reasonable_price_changes", "sql", none_where(lambda _: F.abs(F.col("price_change_24h")) > 1000)),
     ),
     distributions=(Distribution("price_distribution", "current_price", 15.0),),
 )
@@ -137,10 +138,10 @@ COINS_SUITE = Suite(
 SUMMARY_SUITE = Suite(
     "correlation_analysis", min_records=1, max_null_fraction=0.0,
     rules=(
-        Rule("correlation_values_valid", "business", none_where(
+        Rule("correlation_values_valid", "business", none_where(lambda _: (
             (F.col("reddit_github_correlation") < -1) | (F.col("reddit_github_correlation") > 1)
             | (F.col("reddit_crypto_correlation") < -1) | (F.col("reddit_crypto_correlation") > 1)
-            | (F.col("github_crypto_correlation") < -1) | (F.col("github_crypto_correlation") > 1))),
+            | (F.col("github_crypto_correlation") < -1) | (F.col("github_crypto_correlation") > 1)))),
     ),
 )
 
