@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.sentiment import with_sentiment
 from tidewatch.operators.enrich import day, latest_rows
 from tidewatch.operators.ranking import global_position, ranked_page, top_k
 
@@ -29,19 +30,29 @@ def _position_small(df: DataFrame, order: list[Column], position: str = "positio
 
 # -- rankings ---------------------------------------------------------------
 
-def top_engagement(posts: DataFrame, k: int = 20) -> DataFrame:
+def top_engagement(posts: DataFrame, k: int = 20, lexicon=None) -> DataFrame:
+    """The k flagged posts with the highest score + comments. Given a lexicon,
+    sentiment is scored after the selection: k rows instead of every candidate."""
     flagged = posts.where("ai_related").withColumn(
         "engagement", F.col("score").cast("long") + F.col("num_comments").cast("long"))
     order = [F.col("engagement").desc_nulls_first(), F.col("id").asc(), F.col("run_date").asc()]
-    return top_k(flagged, order, k).select(
+    best = top_k(flagged, order, k)
+    if lexicon is not None:
+        best = with_sentiment(best, lexicon)
+    return best.select(
         "position", "id", "run_date", "title", "score", "num_comments", "sentiment_score", "subreddit",
         "created_utc")
 
 
-def trending_posts(posts: DataFrame, as_of: dt.datetime, k: int = 10) -> DataFrame:
+def trending_posts(posts: DataFrame, as_of: dt.datetime, k: int = 10, lexicon=None) -> DataFrame:
+    """Today's k highest-scoring flagged posts (sentiment scored after selection
+    when a lexicon is given)."""
     today = posts.where((F.col("run_date") == day(as_of)) & F.col("ai_related"))
     order = [F.col("score").desc_nulls_first(), F.col("id").asc()]
-    return top_k(today, order, k).select(
+    best = top_k(today, order, k)
+    if lexicon is not None:
+        best = with_sentiment(best, lexicon)
+    return best.select(
         "position", "id", "title", "score", F.round("sentiment_score", 3).alias("sentiment"), "subreddit")
 
 

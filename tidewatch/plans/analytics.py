@@ -72,9 +72,7 @@ POST_SENTIMENT_SQL = f"WITH {SCORED_POSTS_CTE} SELECT id, run_date, sentiment_sc
 
 def top_engagement_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 flagged post snapshots with the highest score plus comments."""
-    flagged = C.posts(spark, folder, sentiment=False).where("ai_related")
-    scored = enrich.score_posts(flagged, C.lexicon(spark, folder))
-    return A.top_engagement(scored)
+    return A.top_engagement(C.posts(spark, folder, sentiment=False), lexicon=C.lexicon(spark, folder))
 
 
 TOP_ENGAGEMENT_POSTS_SQL = f"""WITH {SCORED_POSTS_CTE}
@@ -86,9 +84,7 @@ ORDER BY position LIMIT 20"""
 
 def trending_posts_today(spark: SparkSession, folder: str) -> DataFrame:
     """Today's ten highest-scoring flagged posts with rounded sentiment."""
-    today = C.posts(spark, folder, sentiment=False).where(
-        (F.col("run_date") == enrich.day(C.RUN_AS_OF)) & F.col("ai_related"))
-    return A.trending_posts(enrich.score_posts(today, C.lexicon(spark, folder)), C.RUN_AS_OF)
+    return A.trending_posts(C.posts(spark, folder, sentiment=False), C.RUN_AS_OF, lexicon=C.lexicon(spark, folder))
 
 
 TRENDING_POSTS_TODAY_SQL = f"""WITH {SCORED_POSTS_CTE}

@@ -1,11 +1,13 @@
 """Writing the warehouse: partition replacement, upserts, logs and text reports.
 
-Tables are Parquet folders partitioned by their date column. An upsert reads
-only the partitions its batch touches, merges them with the batch, stages the
-merged partitions in full, and only then replaces those partitions in the
-table. A run that dies between staging and replacement leaves a complete
-staged copy behind; the next upsert into the table re-applies it first, so a
-half-replaced table is repaired before new data is merged.
+Tables are Parquet folders, the large ones partitioned by their date column.
+An upsert reads only the partitions its batch touches, merges them with the
+batch, stages the merged partitions in full (in ``_staging/<table>`` next to
+the table), and only then replaces those partitions (or, for an unpartitioned
+table, the whole table). A run that dies between staging and replacement
+leaves a complete staged copy behind; the next upsert into the table
+re-applies it first, so a half-replaced table is repaired before new data is
+merged.
 """
 
 from __future__ import annotations
@@ -66,27 +68,38 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _apply_staged(spark: SparkSession, table: str, staged: str, partition_col: str) -> None:
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
+def staging_root(table: str) -> str:
+    parent, name = table.rstrip("/").rsplit("/", 1)
+    return f"{parent}/{STAGING}/{name}"
+
+
+def _apply_staged(spark: SparkSession, table: str, staged: str, partition_col: str | None) -> None:
+    writer = spark.read.parquet(staged).write.mode("overwrite")
+    if partition_col:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+    writer.parquet(table)
     _touch(spark, f"{staged}/{DONE_MARKER}")
 
 
-def repair(spark: SparkSession, table: str, partition_col: str) -> int:
+def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
     """Re-apply staged partitions that a failed run wrote but did not finish
     replacing. Returns how many staged copies were applied."""
     applied = 0
-    for staged in _list_dirs(spark, f"{table}/{STAGING}"):
+    for staged in _list_dirs(spark, staging_root(table)):
         if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{DONE_MARKER}"):
             _apply_staged(spark, table, staged, partition_col)
             applied += 1
     return applied
 
 
-def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``merged``, via a staged copy."""
-    staged = f"{table}/{STAGING}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
+def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, partition_col: str | None) -> None:
+    """Replace exactly the partitions present in ``merged`` (the whole table
+    when it is unpartitioned), via a staged copy."""
+    staged = f"{staging_root(table)}/{uuid.uuid4().hex}"
+    writer = merged.write.mode("overwrite")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(staged)
     _apply_staged(spark, table, staged, partition_col)
     _delete_own(spark, staged)
 
@@ -102,15 +115,19 @@ def touched_values(df: DataFrame, col: str, limit: int = 100000) -> list:
 def upsert_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str, keep_first: Sequence[str] = (),
                   partition_col: str | None = None) -> DataFrame:
     """Insert new keys and overwrite existing ones, except ``keep_first`` columns,
-    which keep their stored value. The batch must hold one row per key."""
-    partition_col = partition_col or key
+    which keep their stored value. The batch must hold one row per key.
+
+    Without ``partition_col`` the table is small (a summary) and is rewritten
+    whole; with it, only the partitions the batch touches are read and replaced.
+    """
     repair(spark, table, partition_col)
     columns = batch.columns
     if not table_exists(spark, table):
         replace_partitions(spark, batch, table, partition_col)
         return read_table(spark, table)
-    touched = touched_values(batch, partition_col)
-    old = read_table(spark, table).where(F.col(partition_col).isin(touched))
+    old = read_table(spark, table)
+    if partition_col:
+        old = old.where(F.col(partition_col).isin(touched_values(batch, partition_col)))
     b = batch.alias("b")
     o = old.alias("o")
     joined = b.join(o, F.col(f"b.{key}") == F.col(f"o.{key}"), "full_outer")
