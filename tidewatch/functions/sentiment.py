@@ -196,6 +196,7 @@ def score_by_join(df: DataFrame, lexicon: DataFrame, out: str = "sentiment_score
     per_row = scored.groupBy("_row").agg(F.avg(F.col("pol") * intensity * neg).alias("_m"))
     return (
         keyed.join(per_row, "_row", "left")
-        .withColumn(out, F.coalesce(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_m"))), F.lit(0.0)))
+        .withColumn(out, F.when(F.col("_m").isNull(), F.lit(0.0))
+                    .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_m")))))
         .drop("_row", "_m")
     )
