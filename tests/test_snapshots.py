@@ -109,3 +109,18 @@ def test_upsert_by_key_keeps_first_timestamp(spark, scratch):
     assert sorted(tuple(r) for r in out.select("d", "n", "ts").collect()) == [(D1, 1, T0), (D2, 7, T0)]
     again = W.upsert_by_key(spark, path, later, "d", keep_first=("ts",))
     assert sorted(tuple(r) for r in again.select("d", "n", "ts").collect()) == [(D1, 1, T0), (D2, 7, T0)]
+
+
+def test_global_position_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from tidewatch.operators.ranking import global_position
+
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, 1, 2, 3, 50]), rng.random()) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, rank int, v double").repartition(5)
+    order = [F.col("rank").asc_nulls_last(), F.col("k").asc()]
+    got = sorted((r.k, r.position) for r in global_position(df, order).collect())
+    want = sorted((r.k, r.position) for r in df.withColumn("position", F.row_number().over(
+        Window.orderBy(*order))).collect())
+    assert got == want

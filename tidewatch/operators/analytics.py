@@ -100,7 +100,9 @@ def recent_checks(checks: DataFrame, k: int = 10) -> DataFrame:
 
 def language_popularity(repos: DataFrame, latest_only: bool = False) -> DataFrame:
     """Flagged repositories per language: count, mean and total stars."""
-    rows = latest_rows(repos, ["id"], ["run_date"]) if latest_only else repos
+    rows = repos.select("id", "run_date", "ai_related", "language", "stars")
+    if latest_only:
+        rows = latest_rows(rows, ["id"], ["run_date"])
     agg = (
         rows.where(F.col("ai_related") & F.col("language").isNotNull())
         .groupBy("language")
