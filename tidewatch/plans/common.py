@@ -42,33 +42,36 @@ def _contains_any(text: str, words) -> str:
     return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words) + ")"
 
 
-FLAGGED_POSTS_CTE = f"""flagged_posts AS (
-  SELECT *, {_contains_any('_t', keywords.POST_KEYWORDS)} AS ai_related
-  FROM (SELECT *, lower(coalesce(title, '') || ' ' || coalesce(selftext, '')) AS _t FROM post_snapshots)
-)"""
+POST_TEXT_SQL = "lower(coalesce(title, '') || ' ' || coalesce(selftext, ''))"
+REPO_TEXT_SQL = "lower(coalesce(name, '') || ' ' || coalesce(description, ''))"
+COIN_TEXT_SQL = "lower(coalesce(name, '') || ' ' || coalesce(id, ''))"
+POST_FLAG_SQL = _contains_any(POST_TEXT_SQL, keywords.POST_KEYWORDS)
+REPO_FLAG_SQL = _contains_any(REPO_TEXT_SQL, keywords.REPO_KEYWORDS)
+COIN_FLAG_SQL = _contains_any(COIN_TEXT_SQL, keywords.COIN_KEYWORDS)
 
-FLAGGED_REPOS_CTE = f"""flagged_repos AS (
-  SELECT * EXCLUDE (_t), {_contains_any('_t', keywords.REPO_KEYWORDS)} AS ai_related
-  FROM (SELECT *, lower(coalesce(name, '') || ' ' || coalesce(description, '')) AS _t FROM repo_snapshots)
-)"""
 
-FLAGGED_COINS_CTE = f"""flagged_coins AS (
-  SELECT * EXCLUDE (_t), {_contains_any('_t', keywords.COIN_KEYWORDS)} AS ai_related
-  FROM (SELECT *, lower(coalesce(name, '') || ' ' || coalesce(id, '')) AS _t FROM coin_snapshots)
+def flagged_posts_cte(source: str = "post_snapshots", name: str = "posts") -> str:
+    return f"""flagged_{name} AS (
+  SELECT *, {_contains_any('_t', keywords.POST_KEYWORDS)} AS ai_related
+  FROM (SELECT *, {POST_TEXT_SQL} AS _t FROM {source})
 )"""
 
-SCORED_POSTS_CTE = FLAGGED_POSTS_CTE + """,
-lexmap AS (
-  SELECT map(list(word), list({'k': kind, 'v': CASE WHEN kind = 'word' THEN polarity ELSE intensity END})) AS m
+
+def scored_posts_cte(source: str = "post_snapshots", name: str = "posts") -> str:
+    """CTEs ending in ``scored_<name>``: the rows of ``source`` with ``ai_related``
+    and ``sentiment_score``."""
+    return flagged_posts_cte(source, name) + f""",
+lexmap_{name} AS (
+  SELECT map(list(word), list({{'k': kind, 'v': CASE WHEN kind = 'word' THEN polarity ELSE intensity END}})) AS m
   FROM lexicon
   WHERE kind IN ('word', 'intensifier', 'negation')
     AND (CASE WHEN kind = 'word' THEN polarity ELSE intensity END) IS NOT NULL
 ),
-looked_up AS (
-  SELECT p.*, list_transform(regexp_extract_all(p._t, '[\\p{L}\\p{Nd}'']+'), lambda x: lexmap.m[x]) AS _lk
-  FROM flagged_posts p, lexmap
+looked_up_{name} AS (
+  SELECT p.*, list_transform(regexp_extract_all(p._t, '[\\p{{L}}\\p{{Nd}}'']+'), lambda x: l.m[x]) AS _lk
+  FROM flagged_{name} p, lexmap_{name} l
 ),
-contributions AS (
+contributions_{name} AS (
   SELECT *, list_filter(list_transform(_lk, lambda e, i:
       CASE WHEN e.k = 'word' THEN e.v
         * (CASE WHEN i > 1 AND _lk[i - 1].k = 'intensifier' THEN _lk[i - 1].v ELSE 1.0 END)
@@ -76,11 +79,26 @@ contributions AS (
                 THEN (CASE WHEN i > 2 AND _lk[i - 2].k = 'negation' THEN _lk[i - 2].v ELSE 1.0 END)
                 ELSE (CASE WHEN i > 1 AND _lk[i - 1].k = 'negation' THEN _lk[i - 1].v ELSE 1.0 END) END)
       END), lambda x: x IS NOT NULL) AS _parts
-  FROM looked_up
+  FROM looked_up_{name}
 ),
-scored_posts AS (
+scored_{name} AS (
   SELECT * EXCLUDE (_t, _lk, _parts),
     CASE WHEN len(_parts) = 0 THEN 0.0
          ELSE greatest(-1.0, least(1.0, list_sum(_parts) / len(_parts))) END AS sentiment_score
-  FROM contributions
+  FROM contributions_{name}
+)"""
+
+
+FLAGGED_POSTS_CTE = flagged_posts_cte()
+
+FLAGGED_REPOS_CTE = f"""flagged_repos AS (
+  SELECT * EXCLUDE (_t), {_contains_any('_t', keywords.REPO_KEYWORDS)} AS ai_related
+  FROM (SELECT *, lower(coalesce(name, '') || ' ' || coalesce(description, '')) AS _t FROM repo_snapshots)
 )"""
+
+FLAGGED_COINS_CTE = f"""flagged_coins AS (
+  SELECT * EXCLUDE (_t), {_contains_any('_t', keywords.COIN_KEYWORDS)} AS ai_related
+  FROM (SELECT *, lower(coalesce(name, '') || ' ' || coalesce(id, '')) AS _t FROM coin_snapshots)
+)"""
+
+SCORED_POSTS_CTE = scored_posts_cte()

@@ -114,3 +114,54 @@ def repos_stream_ingest(spark: SparkSession, folder: str, warehouse: str | None
 def coins_stream_ingest(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Incremental coin ingest from the landed market pages read as a stream."""
     return stream_load(spark, folder, "coins", warehouse)
+
+
+# -- DuckDB statements of the load result -----------------------------------
+
+def _load_sql(source: str) -> str:
+    from tidewatch.plans import landing
+
+    spec = SPECS[source]
+    parsed = {"posts": landing.PARSE_POST_PAGES_SQL, "repos": landing.PARSE_REPO_PAGES_SQL,
+              "coins": landing.PARSE_COIN_PAGES_SQL}[source]
+    computed = ("ai_related", "sentiment_score", "run_date", "extracted_at")
+    record_cols = [c for c in spec.columns if c not in computed]
+    batch_raw = (f"batch_raw AS (SELECT {', '.join(record_cols)}, fetched_at::DATE AS run_date, "
+                 f"fetched_at AS extracted_at, {{'f': fetched_at, 'p': page_id, 'r': record_index}} AS o "
+                 f"FROM parsed)")
+    if source == "posts":
+        enrich_sql = (C.scored_posts_cte("batch_raw", "batch") + ",\n"
+                      + C.scored_posts_cte("post_snapshots", "target"))
+        batch, target = "scored_batch", "scored_target"
+    else:
+        flag = C.REPO_FLAG_SQL if source == "repos" else C.COIN_FLAG_SQL
+        table = SNAPSHOT_TABLES[source]
+        enrich_sql = (f"flagged_batch AS (SELECT *, {flag} AS ai_related FROM batch_raw),\n"
+                      f"flagged_target AS (SELECT *, {flag} AS ai_related FROM {table})")
+        batch, target = "flagged_batch", "flagged_target"
+    first = "arg_max" if spec.fixed_from_last else "arg_min"
+    fixed = ", ".join(f"'{c}': {c}" for c in spec.fixed)
+    updated = ", ".join(f"'{c}': {c}" for c in spec.updated)
+    cols = ["coalesce(t.id, a.id) AS id", "coalesce(t.run_date, a.run_date) AS run_date"]
+    for c in spec.columns[2:]:
+        if c in spec.fixed:
+            cols.append(f"CASE WHEN t.id IS NOT NULL THEN t.{c} ELSE a.bf.{c} END AS {c}")
+        else:
+            cols.append(f"CASE WHEN a.id IS NOT NULL THEN a.bu.{c} ELSE t.{c} END AS {c}")
+    return f"""WITH parsed AS ({parsed}),
+{batch_raw},
+{enrich_sql},
+agg AS (SELECT id, run_date, {first}({{{fixed}}}, o) AS bf, arg_max({{{updated}}}, o) AS bu
+        FROM {batch} GROUP BY id, run_date),
+tgt AS (SELECT DISTINCT ON (id, run_date) * FROM {target})
+SELECT {', '.join(cols)}
+FROM tgt t FULL OUTER JOIN agg a ON t.id = a.id AND t.run_date = a.run_date"""
+
+
+POSTS_DAILY_LOAD_SQL = _load_sql("posts")
+REPOS_DAILY_LOAD_SQL = _load_sql("repos")
+COINS_DAILY_LOAD_SQL = _load_sql("coins")
+# The stream ends with the table one batch load of every landed page gives.
+POSTS_STREAM_INGEST_SQL = POSTS_DAILY_LOAD_SQL
+REPOS_STREAM_INGEST_SQL = REPOS_DAILY_LOAD_SQL
+COINS_STREAM_INGEST_SQL = COINS_DAILY_LOAD_SQL
