@@ -218,3 +218,31 @@ SELECT id, count(*)::INT AS days, regr_slope(current_price::DOUBLE, idx) AS slop
          AS trend,
        min(current_price) AS min_price, max(current_price) AS max_price
 FROM indexed GROUP BY id HAVING count(*) >= 2"""
+
+
+SUMMARY_HISTORY_REPLAY_SQL = f"""WITH {C.FLAGGED_POSTS_CTE}, {FLAGGED_REPOS_CTE}, {FLAGGED_COINS_CTE},
+all_rows AS (
+  SELECT 'p' AS s, run_date, extracted_at, ai_related FROM flagged_posts
+  UNION ALL SELECT 'g', run_date, extracted_at, ai_related FROM flagged_repos
+  UNION ALL SELECT 'c', run_date, extracted_at, ai_related FROM flagged_coins),
+runs AS (SELECT DISTINCT run_date AS run FROM all_rows),
+vis AS (
+  SELECT r.run, a.run_date AS d,
+         count(*) FILTER (WHERE a.ai_related AND s = 'p')::HUGEINT AS p,
+         count(*) FILTER (WHERE a.ai_related AND s = 'g')::HUGEINT AS g,
+         count(*) FILTER (WHERE a.ai_related AND s = 'c')::HUGEINT AS c
+  FROM runs r JOIN all_rows a
+    ON a.run_date BETWEEN r.run - 30 AND r.run AND a.extracted_at <= r.run + INTERVAL '23:59:59'
+  GROUP BY ALL),
+windowed AS (
+  SELECT run, count(*) AS n, sum(p) AS sp, sum(g) AS sg, sum(c) AS sc, sum(p * p) AS spp, sum(g * g) AS sgg,
+         sum(c * c) AS scc, sum(p * g) AS spg, sum(p * c) AS spc, sum(g * c) AS sgc
+  FROM vis GROUP BY run)
+SELECT runs.run AS analysis_date, coalesce(own.p, 0)::INT AS reddit_ai_posts_count,
+       coalesce(own.g, 0)::INT AS github_ai_repos_count, coalesce(own.c, 0)::INT AS crypto_ai_projects_count,
+       {_r('spg', 'sp', 'sg', 'spp', 'sgg')} AS reddit_github_correlation,
+       {_r('spc', 'sp', 'sc', 'spp', 'scc')} AS reddit_crypto_correlation,
+       {_r('sgc', 'sg', 'sc', 'sgg', 'scc')} AS github_crypto_correlation,
+       runs.run + INTERVAL '23:59:59' AS analysis_timestamp
+FROM runs LEFT JOIN vis own ON own.run = runs.run AND own.d = runs.run
+LEFT JOIN windowed ON windowed.run = runs.run"""
