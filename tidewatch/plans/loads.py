@@ -51,17 +51,27 @@ def ensure_table(spark: SparkSession, folder: str, warehouse: str, source: str,
     """The warehouse table of a source, created from the folder's snapshots if absent."""
     path = table_path(warehouse, source)
     if not W.table_exists(spark, path):
-        existing = enrich_records(T.read_table(spark, folder, SNAPSHOT_TABLES[source]), source, lexicon)
-        SN.initialize(spark, existing, path, SPECS[source])
+        # Range partitioning on (run_date, id) balances the write even when one
+        # date holds a large share of rows, keeps each task to a few dates (few
+        # files per date), and spreads the text work over all tasks.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = T.read_table(spark, folder, SNAPSHOT_TABLES[source]).repartitionByRange(parts, "run_date", "id")
+        SN.initialize(spark, enrich_records(rows, source, lexicon), path, SPECS[source])
     return path
 
 
 def load_pages(spark: SparkSession, pages: DataFrame, source: str, path: str, lexicon: Lexicon | None,
                quarantine_dir: str) -> None:
     """Parse landed pages, quarantine rejects and upsert the accepted records."""
-    good, rejects = P.parse_pages(pages, P.FORMATS[source], dedupe=False)
-    W.append_rows(rejects, quarantine_dir)
-    SN.upsert(spark, path, records_batch(good, source, lexicon), SPECS[source])
+    fmt = P.FORMATS[source]
+    # Bodies are parsed once for both the quarantine and the upsert.
+    checked = P.check_pages(pages, fmt).persist()
+    try:
+        good, rejects = P.parse_checked(checked, fmt)
+        W.append_rows(rejects, quarantine_dir)
+        SN.upsert(spark, path, records_batch(good, source, lexicon), SPECS[source])
+    finally:
+        checked.unpersist()
 
 
 def daily_load(spark: SparkSession, folder: str, source: str, warehouse: str | None = None) -> DataFrame:

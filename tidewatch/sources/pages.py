@@ -161,13 +161,18 @@ def _page_reason(fmt: PageFormat) -> tuple[Column, Column]:
     return reason, records
 
 
-def explode_records(pages: DataFrame, fmt: PageFormat) -> DataFrame:
-    """Checked pages: ``page_reason`` for rejected pages, else one row per record
-    with ``record_index``, the record's fields as VARIANT and ``missing``, the
-    names of required fields that are absent or of the wrong type."""
+def check_pages(pages: DataFrame, fmt: PageFormat) -> DataFrame:
+    """Each page parsed once: ``page_reason`` (NULL for a good page) and the
+    record array. Persist it when both records and rejects are needed."""
     reason, records = _page_reason(fmt)
-    checked = _with_doc(pages).select(
+    return _with_doc(pages).select(
         "page_id", *fmt.page_cols, reason.alias("page_reason"), records.alias("_records"))
+
+
+def explode_records(checked: DataFrame, fmt: PageFormat) -> tuple[DataFrame, DataFrame]:
+    """From checked pages: the rejected pages, and one row per record of the good
+    pages with ``record_index``, the record's fields as VARIANT and ``missing``,
+    the names of required fields that are absent or of the wrong type."""
     rejected_pages = checked.where(F.col("page_reason").isNotNull()).select(
         "page_id", *fmt.page_cols, "page_reason")
     exploded = checked.where(F.col("page_reason").isNull()).select(
@@ -199,14 +204,9 @@ def _typed(fmt: PageFormat) -> list[Column]:
     return cols
 
 
-def parse_pages(pages: DataFrame, fmt: PageFormat, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Accepted records and rejects (``source, page_id, record_index, reason``).
-
-    Accepted rows carry ``page_id``, ``record_index``, the landing columns of
-    the format and the typed fields. With ``dedupe`` replayed pages count once.
-    """
-    src = distinct_pages(pages) if dedupe else pages
-    rejected_pages, records = explode_records(src, fmt)
+def parse_checked(checked: DataFrame, fmt: PageFormat) -> tuple[DataFrame, DataFrame]:
+    """Accepted records and rejects of checked pages (see :func:`parse_pages`)."""
+    rejected_pages, records = explode_records(checked, fmt)
     good = records.where(F.size("missing") == 0).select(
         "page_id", "record_index", *fmt.page_cols, *_typed(fmt))
     bad_records = records.where(F.size("missing") > 0).select(
@@ -217,6 +217,16 @@ def parse_pages(pages: DataFrame, fmt: PageFormat, dedupe: bool = True) -> tuple
     return good, bad_pages.unionByName(bad_records)
 
 
+def parse_pages(pages: DataFrame, fmt: PageFormat, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Accepted records and rejects (``source, page_id, record_index, reason``).
+
+    Accepted rows carry ``page_id``, ``record_index``, the landing columns of
+    the format and the typed fields. With ``dedupe`` replayed pages count once.
+    """
+    src = distinct_pages(pages) if dedupe else pages
+    return parse_checked(check_pages(src, fmt), fmt)
+
+
 def quarantine(pages_by_source: dict[str, DataFrame]) -> DataFrame:
     """Every rejected page or record across sources, with its reason."""
     out = None

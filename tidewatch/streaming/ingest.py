@@ -37,14 +37,15 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
     spec = SN.POSTS if source == "posts" else SN.REPOS if source == "repos" else SN.COINS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.persist()
+        fmt = P.FORMATS[source]
+        checked = P.check_pages(batch, fmt).persist()  # bodies parsed once per micro-batch
         try:
-            good, rejects = P.parse_pages(pages, P.FORMATS[source], dedupe=False)
+            good, rejects = P.parse_checked(checked, fmt)
             # Keyed by batch id: a retried micro-batch rewrites its own rejects.
             rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
             SN.upsert(spark, table, L.records_batch(good, source, lexicon), spec)
         finally:
-            pages.unpersist()
+            checked.unpersist()
 
     return write
 
