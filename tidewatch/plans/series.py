@@ -246,3 +246,26 @@ SELECT runs.run AS analysis_date, coalesce(own.p, 0)::INT AS reddit_ai_posts_cou
        runs.run + INTERVAL '23:59:59' AS analysis_timestamp
 FROM runs LEFT JOIN vis own ON own.run = runs.run AND own.d = runs.run
 LEFT JOIN windowed ON windowed.run = runs.run"""
+
+
+def community_ai_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community: least-squares trend of its daily share of AI-related posts
+    (per run date, date gaps ignored), telling growing AI interest apart from
+    growing traffic."""
+    posts = C.posts(spark, folder, sentiment=False).where(F.col("subreddit").isNotNull())
+    daily = posts.groupBy("subreddit", "run_date").agg(
+        (F.count_if(F.col("ai_related")) / F.count(F.lit(1))).alias("share"))
+    trend = S.series_trend(daily, ["subreddit"], "run_date", F.col("share"))
+    means = daily.groupBy("subreddit").agg(F.avg("share").alias("mean_share"))
+    return trend.join(means, "subreddit").select("subreddit", "days", "mean_share", "slope", "trend")
+
+
+COMMUNITY_AI_SHARE_TREND_SQL = f"""WITH {C.FLAGGED_POSTS_CTE},
+daily AS (SELECT subreddit, run_date, count(*) FILTER (WHERE ai_related) / count(*) AS share
+          FROM flagged_posts WHERE subreddit IS NOT NULL GROUP BY ALL),
+indexed AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY run_date) - 1 AS idx FROM daily)
+SELECT subreddit, count(*)::INT AS days, avg(share) AS mean_share,
+       CASE WHEN count(*) >= 2 THEN regr_slope(share, idx) END AS slope,
+       CASE WHEN count(*) < 2 THEN NULL WHEN round(regr_slope(share, idx), 6) > 0 THEN 'Increasing'
+            ELSE 'Decreasing' END AS trend
+FROM indexed GROUP BY subreddit"""
