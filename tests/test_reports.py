@@ -127,3 +127,22 @@ def test_daily_run_stops_at_a_failed_gate_but_keeps_the_load(spark, scratch):
     assert spark.read.parquet(f"{warehouse}/post_snapshots").count() > 0
     metrics = spark.read.parquet(f"{warehouse}/data_quality_metrics")
     assert metrics.select("table_name").distinct().count() >= 3
+
+
+def test_missing_table_fails_after_saving(spark, scratch):
+    log = f"{scratch}/log"
+    with pytest.raises(Q.QualityGateError):
+        quality.run_table_suite(spark, f"{scratch}/absent", Q.POSTS_SUITE, AS_OF, log)
+    saved = spark.read.parquet(log).collect()
+    assert [(r.metric_name, r.status) for r in saved] == [("table_exists", "FAIL")]
+
+
+def test_analysis_and_monitoring_runs(spark, scratch):
+    from tidewatch.plans import monitoring
+
+    path = folder("odd")
+    analyses = {r.analysis: r for r in series.analysis_run(spark, path, report_dir=f"{scratch}/a").collect()}
+    assert set(analyses) == {"correlation", "sentiment"} and all(r.report for r in analyses.values())
+    checks = monitoring.monitoring_run(spark, path, report_dir=f"{scratch}/m").collect()
+    assert {r.check for r in checks} >= {"freshness", "failures"}
+    assert sum(1 for r in checks if r.check == "freshness") == 3

@@ -264,16 +264,25 @@ def author_ai_activity(posts: DataFrame, k: int = 20) -> DataFrame:
 
 # -- today's activity -------------------------------------------------------
 
+def flagged_metrics(df: DataFrame, measure: str, flag: str = "ai_related", by: tuple[str, ...] = (),
+                    count_name: str = "count", mean_name: str = "mean") -> DataFrame:
+    """Count of flagged rows and the mean of ``measure`` over them (NULLs skipped):
+    count 0 and a NULL mean when nothing is flagged. One partial aggregate."""
+    flagged = F.coalesce(F.col(flag), F.lit(False))
+    return df.groupBy(*by).agg(
+        F.count_if(flagged).alias(count_name),
+        F.avg(F.when(flagged, F.col(measure))).alias(mean_name),
+    )
+
+
 def ecosystem_health(posts: DataFrame, repos: DataFrame, coins: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Three rows: today's flagged count and rounded mean measure per source."""
     today = day(as_of)
 
     def one(df: DataFrame, label: str, measure: str, digits: int) -> DataFrame:
-        rows = df.where((F.col("run_date") == today) & F.col("ai_related"))
-        return rows.agg(
-            F.count(F.lit(1)).alias("count"),
-            F.round(F.avg(F.col(measure)), digits).cast("double").alias("avg_value"),
-        ).select(F.lit(label).alias("metric"), "count", "avg_value")
+        rows = df.where(F.col("run_date") == today)
+        return flagged_metrics(rows, measure).select(
+            F.lit(label).alias("metric"), "count", F.round("mean", digits).cast("double").alias("avg_value"))
 
     return (
         one(posts, "Reddit AI Activity", "sentiment_score", 3)

@@ -82,3 +82,24 @@ def earliest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     rest = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order_cols)).alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+
+
+def normalize_timestamps(df: DataFrame, epoch_cols: Sequence[str] = (), iso_cols: Sequence[str] = ()) -> DataFrame:
+    """Epoch seconds (possibly fractional) and ISO-8601 text to zone-less UTC
+    timestamps; text that is not a timestamp becomes NULL."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    changes = {}
+    for c in epoch_cols:
+        micros = (F.col(c).cast("decimal(38,6)") * F.lit(1000000)).try_cast("bigint")
+        changes[c] = F.timestamp_add("MICROSECOND", micros, epoch)
+    for c in iso_cols:
+        changes[c] = F.col(c).cast("string").try_cast("timestamp_ntz")
+    return df.withColumns(changes) if changes else df
+
+
+def filter_flagged(df: DataFrame, flag: str = "ai_related", not_null: Sequence[str] = ()) -> DataFrame:
+    """Rows whose flag is true and whose ``not_null`` columns are set."""
+    cond = F.coalesce(F.col(flag), F.lit(False))
+    for c in not_null:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)

@@ -195,7 +195,7 @@ def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = Tru
     aggs, meta = _aggregates(df, suite, as_of)
     row = df.agg(*aggs).collect()[0]
     rows = row["rows"]
-    ok = rows >= suite.min_records
+    ok = rows >= suite.min_records and not (rows == 0 and suite.fail_on_empty)
     out.append(("record_count", PASS if ok else FAIL,
                 f"{rows} records (minimum {suite.min_records})", float(rows), float(suite.min_records)))
     if rows == 0:

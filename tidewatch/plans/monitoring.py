@@ -76,3 +76,23 @@ QUALITY_PASS_RATE_DAILY_SQL = """SELECT table_name, check_timestamp::DATE AS day
        count(*) FILTER (WHERE status = 'FAIL') AS failed,
        count(*) FILTER (WHERE status = 'PASS') / count(*) AS pass_rate
 FROM check_history GROUP BY ALL"""
+
+
+def monitoring_run(spark: SparkSession, folder: str, report_dir: str | None = None,
+                   freshness_as_of: dt.datetime = C.FRESHNESS_AS_OF,
+                   monitor_as_of: dt.datetime = C.MONITOR_AS_OF) -> DataFrame:
+    """The monitoring run: table freshness with its alert lines, and independently
+    the last day's check performance with the failure alert. One row per finding."""
+    reports = report_dir or work_dir(spark, "reports")
+    fresh = freshness_monitor(spark, folder, freshness_as_of, f"{reports}/freshness")
+    perf = quality_performance_monitor(spark, folder, monitor_as_of, f"{reports}/performance")
+    alert = failure_alert(spark, folder, monitor_as_of)
+    return (
+        fresh.select(F.lit("freshness").alias("check"), "table_name", "alert",
+                     F.coalesce("alert_line", F.format_string("%s is fresh", "table_name")).alias("detail"))
+        .unionByName(perf.select(F.lit("performance").alias("check"), "table_name",
+                                 (F.col("failed_checks") > 0).alias("alert"), F.col("report_line").alias("detail")))
+        .unionByName(alert.select(F.lit("failures").alias("check"), F.lit(None).cast("string").alias("table_name"),
+                                  "alert", F.format_string("%d failed checks in the last day",
+                                                           "total_failures").alias("detail")))
+    )

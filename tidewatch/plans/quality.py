@@ -32,6 +32,21 @@ def run_suite(spark: SparkSession, df: DataFrame, suite: Q.Suite, as_of: dt.date
     return Q.results_frame(spark, results)
 
 
+def run_table_suite(spark: SparkSession, path: str, suite: Q.Suite, as_of: dt.datetime,
+                    log_dir: str | None = None, enforce: bool = True) -> DataFrame:
+    """A suite over a stored warehouse table. A missing table or an empty one
+    (when the suite fails on empty) gives a FAIL that is saved before raising."""
+    exists = W.table_exists(spark, path)
+    df = W.read_table(spark, path) if exists else None
+    results = Q.evaluate(df, suite, as_of, exists=exists)
+    log = log_dir or f"{work_dir(spark, 'quality')}/data_quality_metrics"
+    W.append_rows(Q.log_rows(spark, results, suite.table_name, as_of)
+                  .withColumn("check_date", F.to_date("check_timestamp")), log, "check_date")
+    if enforce:
+        Q.enforce(results)
+    return Q.results_frame(spark, results)
+
+
 def quality_suite_posts(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                         log_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Post table suite: existence, count, null shares, freshness, rules, score spread."""

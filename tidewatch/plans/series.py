@@ -269,3 +269,14 @@ SELECT subreddit, count(*)::INT AS days, avg(share) AS mean_share,
        CASE WHEN count(*) < 2 THEN NULL WHEN round(regr_slope(share, idx), 6) > 0 THEN 'Increasing'
             ELSE 'Decreasing' END AS trend
 FROM indexed GROUP BY subreddit"""
+
+
+def analysis_run(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
+                 report_dir: str | None = None) -> DataFrame:
+    """The daily analysis: the thirty-day correlation analysis and, independently,
+    the weekly sentiment analysis; each saves its report. One row per analysis."""
+    reports = report_dir or work_dir(spark, "reports")
+    corr = correlation_analysis_report(spark, folder, as_of, f"{reports}/correlation_analysis")
+    sent = sentiment_impact_report(spark, folder, as_of, f"{reports}/sentiment_impact")
+    return corr.select(F.lit("correlation").alias("analysis"), "status", "report").unionByName(
+        sent.select(F.lit("sentiment").alias("analysis"), "status", "report"))
