@@ -15,6 +15,7 @@ The result is the run log: one row per step with its status and a detail.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def daily_run(spark: SparkSession, folder: str, warehouse: str | None = None,
         log.append(("compare_counts", counts.status.lower(),
                     f"{counts.source_count} posts against a baseline of {counts.baseline_count}"))
         report = S.daily_report(W.read_table(spark, summary_path), as_of)
-        report_path = f"{warehouse}/reports/daily_insights"
+        report_path = f"{warehouse}/reports/daily_insights/{as_of:%Y-%m-%d}-{uuid.uuid4().hex[:8]}"
         W.write_report(report, report_path)
         log.append(("daily_report", "done", f"written to {report_path}"))
     return spark.createDataFrame(log, RUN_LOG).withColumn("run_date", F.lit(as_of.date()))

@@ -34,8 +34,8 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV part files (no index column)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write headed CSV part files (no index column) to a new folder."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -38,7 +38,7 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -53,12 +53,12 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS") or bool(
-        [d for d in _list_dirs(spark, path) if not d.rsplit("/", 1)[-1].startswith(("_", "."))])
+        [d for d in list_dirs(spark, path) if not d.rsplit("/", 1)[-1].startswith(("_", "."))])
 
 
 def write_table(df: DataFrame, path: str, partition_col: str | None) -> None:
-    """Create or fully overwrite a table."""
-    writer = df.write.mode("overwrite")
+    """Create a new table (an existing folder is an error, never overwritten)."""
+    writer = df.write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
@@ -85,7 +85,7 @@ def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
     """Re-apply staged partitions that a failed run wrote but did not finish
     replacing. Returns how many staged copies were applied."""
     applied = 0
-    for staged in _list_dirs(spark, staging_root(table)):
+    for staged in list_dirs(spark, staging_root(table)):
         if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{DONE_MARKER}"):
             _apply_staged(spark, table, staged, partition_col)
             applied += 1
@@ -96,7 +96,7 @@ def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, parti
     """Replace exactly the partitions present in ``merged`` (the whole table
     when it is unpartitioned), via a staged copy."""
     staged = f"{staging_root(table)}/{uuid.uuid4().hex}"
-    writer = merged.write.mode("overwrite")
+    writer = merged.write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(staged)
@@ -153,5 +153,6 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
 
 
 def write_report(df: DataFrame, path: str, col: str = "report") -> None:
-    """Save the text column of a small report result (one file of lines)."""
-    df.select(F.coalesce(F.col(col), F.lit(""))).coalesce(1).write.mode("overwrite").text(path)
+    """Save the text column of a small report result as one file of lines in a
+    new folder (an existing folder is an error, never overwritten)."""
+    df.select(F.coalesce(F.col(col), F.lit(""))).coalesce(1).write.mode("errorifexists").text(path)

@@ -11,6 +11,8 @@ table as one batch load of everything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.sentiment import Lexicon
@@ -41,8 +43,13 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
         checked = P.check_pages(batch, fmt).persist()  # bodies parsed once per micro-batch
         try:
             good, rejects = P.parse_checked(checked, fmt)
-            # Keyed by batch id: a retried micro-batch rewrites its own rejects.
-            rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            # Keyed by batch id: a retried micro-batch whose rejects were already
+            # saved does not save them again; an unfinished attempt is left aside.
+            done = [d for d in W.list_dirs(spark, f"{quarantine_dir}/batch={batch_id}")
+                    if W.path_exists(spark, f"{d}/_SUCCESS")]
+            if not done:
+                rejects.write.mode("errorifexists").parquet(
+                    f"{quarantine_dir}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
             SN.upsert(spark, table, L.records_batch(good, source, lexicon), spec)
         finally:
             checked.unpersist()
