@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tidewatch.functions.keywords import joined_lower
+from tidewatch.session import spread_for_cpu
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}']+"
 MAX_INLINE_LEXICON = 20000
@@ -156,6 +157,7 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, out: str = "sent
             lex = Lexicon.from_table(lexicon)
         except ValueError:
             return score_by_join(df, lexicon, out=out, cols=cols)
+    df = spread_for_cpu(df)
     found = "_lexicon_hits"
     hits = lex.lookups(joined_lower(list(cols)), df.sparkSession)
     score = score_lookups(F.col(found))

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.session import spread_for_cpu
+
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -165,7 +167,7 @@ def check_pages(pages: DataFrame, fmt: PageFormat) -> DataFrame:
     """Each page parsed once: ``page_reason`` (NULL for a good page) and the
     record array. Persist it when both records and rejects are needed."""
     reason, records = _page_reason(fmt)
-    return _with_doc(pages).select(
+    return _with_doc(spread_for_cpu(pages)).select(
         "page_id", *fmt.page_cols, reason.alias("page_reason"), records.alias("_records"))
 
 
