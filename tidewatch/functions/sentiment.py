@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tidewatch.functions.keywords import joined_lower
 from tidewatch.session import spread_for_cpu
@@ -30,10 +29,6 @@ from tidewatch.session import spread_for_cpu
 TOKEN_PATTERN = r"[\p{L}\p{Nd}']+"
 MAX_INLINE_LEXICON = 20000
 
-_ENTRY = StructType(
-    [StructField("w", StringType()), StructField("k", StringType()), StructField("v", DoubleType())]
-)
-
 
 def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)

@@ -27,9 +27,13 @@ def ranked_page(df: DataFrame, by: Sequence[str], order: Sequence[Column], per_p
     the shuffle, so each map task sends at most ``page*per_page`` rows per group:
     a hot group does not land whole in one task.
     """
-    w = Window.partitionBy(*by).orderBy(*order)
     first = (page - 1) * per_page + 1
     last = page * per_page
+    if not by:
+        # Ungrouped: a top-k of the last rank, numbered, then the page.
+        best = top_k(df, order, last, rank)
+        return best.where(F.col(rank) >= first)
+    w = Window.partitionBy(*by).orderBy(*order)
     ranked = df.withColumn(rank, F.row_number().over(w))
     return ranked.where(F.col(rank) <= last).where(F.col(rank) >= first)
 

@@ -9,7 +9,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.sentiment import with_sentiment
 from tidewatch.operators import quality as Q
 from tidewatch.operators import series as S
 from tidewatch.plans import common as C
