@@ -213,3 +213,17 @@ def test_normalize_timestamps_and_filter_flagged(spark):
     assert out[0].last_updated == dt.datetime(2026, 12, 29, 1, 14, 18, 123000)
     assert out[1].last_updated is None and out[1].created_utc == dt.datetime(1970, 1, 1)
     assert enrich.filter_flagged(df, not_null=["score"]).count() == 1
+
+
+def test_grouped_analysis_equals_per_group_runs(spark):
+    rows = [("a", D[i], i, 2 * i + (i % 2), 5 + (i % 3)) for i in range(6)] + \
+           [("b", D[i], 10 - i, i, 3) for i in range(4)] + [("c", D[0], 1, 1, 1)]
+    df = spark.createDataFrame(rows, "g string, analysis_date date, reddit_ai_posts_count int, "
+                                     "github_ai_repos_count int, crypto_ai_projects_count int")
+    as_of = dt.datetime.combine(D[5], dt.time(23, 59, 59))
+    grouped = {r.g: r for r in S.correlation_analysis(df, as_of, by=["g"]).collect()}
+    for g in ("a", "b", "c"):
+        alone = S.correlation_analysis(df.where(F.col("g") == g).drop("g"), as_of).first()
+        assert grouped[g].asDict() == {"g": g, **alone.asDict()}
+    corr = {(r.g, r.analysis_date): r for r in S.trailing_correlations(df, by=["g"]).collect()}
+    assert corr[("b", D[3])].reddit_github_correlation == -1

@@ -92,11 +92,13 @@ def daily_counts(posts: DataFrame, repos: DataFrame, coins: DataFrame) -> DataFr
     )
 
 
-def trailing_correlations(summary: DataFrame, days: int = 30, min_points: int = 3) -> DataFrame:
+def trailing_correlations(summary: DataFrame, days: int = 30, min_points: int = 3,
+                          by: Sequence[str] = ()) -> DataFrame:
     """Add each pair's Pearson r over the rows dated ``analysis_date - days``
-    through ``analysis_date``, rounded to 4 decimals. One row per date, so the
-    ordered window spans at most the number of days in the table."""
-    w = Window.orderBy(F.unix_date("analysis_date")).rangeBetween(-days, 0)
+    through ``analysis_date`` (within each group of ``by``), rounded to 4
+    decimals. One row per date and group, so each ordered window spans at most
+    the number of days in the table."""
+    w = Window.partitionBy(*by).orderBy(F.unix_date("analysis_date")).rangeBetween(-days, 0)
     out = summary
     for name, x, y in CORR_PAIRS:
         xl, yl = F.col(x).cast("long"), F.col(y).cast("long")
@@ -192,13 +194,16 @@ def _fmt(fmt: str, value: Column, digits: int) -> Column:
     return F.coalesce(F.format_string(fmt, F.round(value, digits)), F.lit("n/a"))
 
 
-def correlation_analysis(summary: DataFrame, as_of: dt.datetime, days: int = 30, min_points: int = 3) -> DataFrame:
-    """One row: Pearson r of each pair of daily counts over the last ``days`` days,
-    each count's least-squares trend, insight labels and a text report."""
+def correlation_analysis(summary: DataFrame, as_of: dt.datetime, days: int = 30, min_points: int = 3,
+                         by: Sequence[str] = ()) -> DataFrame:
+    """One row (per group of ``by``): Pearson r of each pair of daily counts over
+    the last ``days`` days, each count's least-squares trend, insight labels and
+    a text report. Without ``by`` the rows are one per date, so the unpartitioned
+    numbering spans at most ``days + 1`` rows."""
     window = summary.where((F.col("analysis_date") >= F.date_sub(day(as_of), days))
                            & (F.col("analysis_date") <= day(as_of)))
-    indexed = with_series_index(window.select("analysis_date", *COUNT_COLS), "analysis_date")
-    stats = indexed.agg(
+    indexed = with_series_index(window.select(*by, "analysis_date", *COUNT_COLS), "analysis_date", by)
+    stats = indexed.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("data_points"),
         pearson(COUNT_COLS[0], COUNT_COLS[1], min_points).alias("rg"),
         pearson(COUNT_COLS[0], COUNT_COLS[2], min_points).alias("rc"),
@@ -213,7 +218,7 @@ def correlation_analysis(summary: DataFrame, as_of: dt.datetime, days: int = 30,
         return F.when(ok, c)
 
     out = stats.select(
-        "data_points",
+        *by, "data_points",
         F.when(ok, F.lit("OK")).otherwise(F.lit("Insufficient data")).alias("status"),
         *[guarded(F.col(c)).alias(c) for c in ("rg", "rc", "gc", "posts_slope", "repos_slope", "coins_slope")],
     )
@@ -240,7 +245,7 @@ def correlation_analysis(summary: DataFrame, as_of: dt.datetime, days: int = 30,
     report = F.when(ok, report).otherwise(F.format_string(
         "Cross-source correlation analysis\nInsufficient data: %d days", F.col("data_points")))
     return out.withColumn("report", report).select(
-        "data_points", "status", "rg", "rc", "gc", "posts_slope", "repos_slope", "coins_slope", "posts_trend",
+        *by, "data_points", "status", "rg", "rc", "gc", "posts_slope", "repos_slope", "coins_slope", "posts_trend",
         "repos_trend", "coins_trend", "insights", "report")
 
 
