@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import shared_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` numbered 1..k.
@@ -41,29 +43,28 @@ def ranked_page(df: DataFrame, by: Sequence[str], order: Sequence[Column], per_p
 def global_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Number every row 1..n in ``order`` without gathering rows in one task.
 
-    The rows are range-partitioned and sorted, each sorted partition counts its
-    rows, a running sum over the partition counts (one row per partition) gives
-    each partition's offset, and a row's position is its offset plus its place
-    within the partition. ``order`` must be a total order (break ties by key).
+    The rows are range-partitioned, sorted within partitions and checkpointed to
+    the session's checkpoint folder (so the sort runs once and survives lost
+    executors); each partition counts its rows, a running sum over the
+    partition counts (one row per partition) gives each partition's offset, and
+    a row's position is its offset plus its place within the partition.
+    ``order`` must be a total order (break ties by key).
     """
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
-    )
-    sorted_rows = sorted_rows.withColumn(
-        "_local", F.col("_local") - F.shiftleft(F.col("_part").cast("long"), 33)
+    sorted_rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    numbered = (
+        sorted_rows.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
     return (
-        sorted_rows.join(F.broadcast(offsets), "_part")
+        numbered.join(F.broadcast(offsets), "_part")
         .withColumn(position, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1).cast("int"))
         .drop("_part", "_local", "_off")
     )
