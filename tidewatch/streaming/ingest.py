@@ -59,12 +59,14 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
 
 def incremental_ingest(spark: SparkSession, landing: str, source: str, table: str, checkpoint: str,
                        quarantine_dir: str, lexicon: Lexicon | None = None,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                       max_files_per_trigger: int | None = 1000, file_glob: str | None = None,
                        schema=None) -> None:
     """Process every landed file not yet recorded in ``checkpoint`` and stop.
 
-    Run it on a schedule (or in a loop) to keep the table current; stopping it
-    at any point and starting it again resumes from the checkpoint.
+    Micro-batches hold at most ``max_files_per_trigger`` files, so a large
+    backlog is merged in bounded steps. Run it on a schedule (or in a loop) to
+    keep the table current; stopping it at any point and starting it again
+    resumes from the checkpoint.
     """
     if schema is None:
         schema = (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(
