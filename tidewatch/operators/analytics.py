@@ -145,12 +145,12 @@ def comment_ratio_by_community(posts: DataFrame, limit: float = 5.0) -> DataFram
 
 def coin_ai_vs_market_daily(coins: DataFrame) -> DataFrame:
     ai = F.col("ai_related")
-    change = F.col("price_change_24h").cast("double")
+    change = F.col("price_change_24h")  # exact decimal means, cast at the end
     agg = coins.groupBy("run_date").agg(
         count_if(ai).alias("ai_coins"),
         count_if(~ai).alias("other_coins"),
-        F.avg(F.when(ai, change)).alias("ai_avg_change"),
-        F.avg(F.when(~ai, change)).alias("other_avg_change"),
+        F.avg(F.when(ai, change)).cast("double").alias("ai_avg_change"),
+        F.avg(F.when(~ai, change)).cast("double").alias("other_avg_change"),
     )
     return agg.withColumn("spread", F.col("ai_avg_change") - F.col("other_avg_change"))
 

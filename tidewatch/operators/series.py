@@ -69,7 +69,7 @@ def trend_label(slope: Column, digits: int, up: str, down: str) -> Column:
 def _per_date(df: DataFrame, count_col: str, mean_col: str, measure: Column) -> DataFrame:
     return df.groupBy(F.col("run_date").alias("analysis_date")).agg(
         count_if(F.col("ai_related")).alias(count_col),
-        F.avg(F.when(F.col("ai_related"), measure)).alias(mean_col),
+        F.avg(F.when(F.col("ai_related"), measure)).cast("double").alias(mean_col),
     )
 
 
@@ -82,7 +82,8 @@ def daily_counts(posts: DataFrame, repos: DataFrame, coins: DataFrame) -> DataFr
     parts = [
         _per_date(posts, COUNT_COLS[0], "avg_reddit_sentiment", F.col("sentiment_score")),
         _per_date(repos, COUNT_COLS[1], "avg_github_stars", F.col("stars")),
-        _per_date(coins, COUNT_COLS[2], "avg_crypto_price_change", F.col("price_change_24h").cast("double")),
+        # The decimal mean is exact, so it does not depend on the order rows are summed in.
+        _per_date(coins, COUNT_COLS[2], "avg_crypto_price_change", F.col("price_change_24h")),
     ]
     stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
         parts[2], allowMissingColumns=True)

@@ -233,8 +233,8 @@ def coin_ai_vs_market_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 COIN_AI_VS_MARKET_DAILY_SQL = f"""WITH {FLAGGED_COINS_CTE}
 SELECT run_date, count(*) FILTER (WHERE ai_related) AS ai_coins, count(*) FILTER (WHERE NOT ai_related) AS other_coins,
-       avg(price_change_24h::DOUBLE) FILTER (WHERE ai_related) AS ai_avg_change,
-       avg(price_change_24h::DOUBLE) FILTER (WHERE NOT ai_related) AS other_avg_change,
+       avg(price_change_24h) FILTER (WHERE ai_related) AS ai_avg_change,
+       avg(price_change_24h) FILTER (WHERE NOT ai_related) AS other_avg_change,
        ai_avg_change - other_avg_change AS spread
 FROM flagged_coins GROUP BY run_date"""
 

@@ -52,7 +52,7 @@ per_source AS (
   FROM flagged_repos GROUP BY run_date
   UNION ALL
   SELECT run_date, NULL, NULL, count(*) FILTER (WHERE ai_related), NULL, NULL,
-         avg(price_change_24h::DOUBLE) FILTER (WHERE ai_related)
+         avg(price_change_24h) FILTER (WHERE ai_related)
   FROM flagged_coins GROUP BY run_date),
 daily AS (
   SELECT d, coalesce(max(p), 0)::INT AS p, coalesce(max(g), 0)::INT AS g, coalesce(max(c), 0)::INT AS c,
