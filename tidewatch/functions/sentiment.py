@@ -30,6 +30,16 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}']+"
 MAX_INLINE_LEXICON = 20000
 
 
+# Scores are averaged as decimals with this many places: the sum is then exact,
+# so a mean does not depend on the order (partitioning) rows are added in.
+SCORE_DECIMAL = "decimal(20,12)"
+
+
+def mean_score(col: Column) -> Column:
+    """Order-independent mean of sentiment scores, as a double."""
+    return F.avg(col.cast(SCORE_DECIMAL)).cast("double")
+
+
 def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.sentiment import with_sentiment
+from tidewatch.functions.sentiment import SCORE_DECIMAL, mean_score, with_sentiment
 from tidewatch.operators.enrich import day, latest_rows
 from tidewatch.operators.ranking import global_position, ranked_page, top_k
 
@@ -130,7 +130,7 @@ def community_daily_metrics(posts: DataFrame) -> DataFrame:
     return posts.groupBy("run_date", "subreddit").agg(
         F.count(F.lit(1)).alias("posts"),
         count_if(F.col("ai_related")).alias("ai_posts"),
-        F.avg(F.when(F.col("ai_related"), F.col("sentiment_score"))).alias("avg_ai_sentiment"),
+        mean_score(F.when(F.col("ai_related"), F.col("sentiment_score"))).alias("avg_ai_sentiment"),
     ).select("run_date", "subreddit", "posts", "ai_posts", "avg_ai_sentiment")
 
 
@@ -285,7 +285,8 @@ def ecosystem_health(posts: DataFrame, repos: DataFrame, coins: DataFrame, as_of
             F.lit(label).alias("metric"), "count", F.round("mean", digits).cast("double").alias("avg_value"))
 
     return (
-        one(posts, "Reddit AI Activity", "sentiment_score", 3)
+        one(posts.withColumn("sentiment_score", F.col("sentiment_score").cast(SCORE_DECIMAL)),
+            "Reddit AI Activity", "sentiment_score", 3)
         .unionByName(one(repos, "GitHub AI Repos", "stars", 0))
         .unionByName(one(coins, "Crypto AI Projects", "current_price", 2))
     )

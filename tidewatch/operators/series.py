@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.sentiment import SCORE_DECIMAL, mean_score
 from tidewatch.operators.analytics import count_if
 from tidewatch.operators.enrich import day, ts
 
@@ -80,7 +81,7 @@ def daily_counts(posts: DataFrame, repos: DataFrame, coins: DataFrame) -> DataFr
     collapsed, so no join touches the snapshot tables.
     """
     parts = [
-        _per_date(posts, COUNT_COLS[0], "avg_reddit_sentiment", F.col("sentiment_score")),
+        _per_date(posts, COUNT_COLS[0], "avg_reddit_sentiment", F.col("sentiment_score").cast(SCORE_DECIMAL)),
         _per_date(repos, COUNT_COLS[1], "avg_github_stars", F.col("stars")),
         # The decimal mean is exact, so it does not depend on the order rows are summed in.
         _per_date(coins, COUNT_COLS[2], "avg_crypto_price_change", F.col("price_change_24h")),
@@ -259,7 +260,7 @@ def daily_sentiment(posts: DataFrame, as_of: dt.datetime, days: int = 7) -> Data
     recent = posts.where((F.to_date("extracted_at") >= F.lit(start)) & (F.col("extracted_at") <= ts(as_of))
                          & F.col("sentiment_score").isNotNull())
     return recent.groupBy(F.to_date("extracted_at").alias("day")).agg(
-        F.avg("sentiment_score").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_score")).alias("avg_sentiment"),
         F.count(F.lit(1)).alias("post_count"),
         count_if(F.col("ai_related")).alias("ai_post_count"),
     )

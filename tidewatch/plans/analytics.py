@@ -211,7 +211,7 @@ def community_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 COMMUNITY_DAILY_METRICS_SQL = f"""WITH {SCORED_POSTS_CTE}
 SELECT run_date, subreddit, count(*) AS posts, count(*) FILTER (WHERE ai_related) AS ai_posts,
-       avg(sentiment_score) FILTER (WHERE ai_related) AS avg_ai_sentiment
+       avg(sentiment_score::DECIMAL(20,12)) FILTER (WHERE ai_related)::DOUBLE AS avg_ai_sentiment
 FROM scored_posts GROUP BY run_date, subreddit"""
 
 
@@ -351,7 +351,7 @@ def ecosystem_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ECOSYSTEM_HEALTH_SQL = f"""WITH {SCORED_POSTS_CTE}, {FLAGGED_REPOS_CTE}, {FLAGGED_COINS_CTE}
-SELECT 'Reddit AI Activity' AS metric, count(*) AS count, round(avg(sentiment_score), 3) AS avg_value
+SELECT 'Reddit AI Activity' AS metric, count(*) AS count, round(avg(sentiment_score::DECIMAL(20,12)), 3)::DOUBLE AS avg_value
 FROM scored_posts WHERE ai_related AND run_date = DATE '{TODAY}'
 UNION ALL
 SELECT 'GitHub AI Repos', count(*), round(avg(stars), 0) FROM flagged_repos

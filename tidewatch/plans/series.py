@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.sentiment import with_sentiment
+from tidewatch.functions.sentiment import mean_score, with_sentiment
 from tidewatch.operators import series as S
 from tidewatch.operators.enrich import day
 from tidewatch.plans import common as C
@@ -45,7 +45,7 @@ def daily_summary_build(spark: SparkSession, folder: str, as_of: dt.datetime = C
 _DAILY_COUNTS_SQL = f"""{SCORED_POSTS_CTE}, {FLAGGED_REPOS_CTE}, {FLAGGED_COINS_CTE},
 per_source AS (
   SELECT run_date AS d, count(*) FILTER (WHERE ai_related) AS p, NULL::BIGINT AS g, NULL::BIGINT AS c,
-         avg(sentiment_score) FILTER (WHERE ai_related) AS s, NULL::DOUBLE AS st, NULL::DOUBLE AS pc
+         avg(sentiment_score::DECIMAL(20,12)) FILTER (WHERE ai_related)::DOUBLE AS s, NULL::DOUBLE AS st, NULL::DOUBLE AS pc
   FROM scored_posts GROUP BY run_date
   UNION ALL
   SELECT run_date, NULL, count(*) FILTER (WHERE ai_related), NULL, NULL, avg(stars) FILTER (WHERE ai_related), NULL
@@ -140,7 +140,7 @@ def daily_sentiment(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN
 
 
 DAILY_SENTIMENT_SQL = f"""WITH {SCORED_POSTS_CTE}
-SELECT extracted_at::DATE AS day, avg(sentiment_score) AS avg_sentiment, count(*) AS post_count,
+SELECT extracted_at::DATE AS day, avg(sentiment_score::DECIMAL(20,12))::DOUBLE AS avg_sentiment, count(*) AS post_count,
        count(*) FILTER (WHERE ai_related) AS ai_post_count
 FROM scored_posts
 WHERE extracted_at::DATE BETWEEN DATE '{TODAY}' - 7 AND DATE '{TODAY}'
@@ -161,7 +161,7 @@ def community_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per community: sentiment trend over its daily mean sentiment."""
     posts = _scored_posts(spark, folder).where(F.col("subreddit").isNotNull())
     daily = posts.groupBy("subreddit", F.to_date("extracted_at").alias("day")).agg(
-        F.avg("sentiment_score").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_score")).alias("avg_sentiment"),
         F.count(F.lit(1)).alias("post_count"),
         F.count_if(F.col("ai_related")).alias("ai_post_count"),
     ).where(F.col("day").isNotNull())
@@ -170,7 +170,7 @@ def community_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMUNITY_SENTIMENT_TREND_SQL = f"""WITH {SCORED_POSTS_CTE},
-daily AS (SELECT subreddit, extracted_at::DATE AS day, avg(sentiment_score) AS m, count(*) AS n,
+daily AS (SELECT subreddit, extracted_at::DATE AS day, avg(sentiment_score::DECIMAL(20,12))::DOUBLE AS m, count(*) AS n,
                  count(*) FILTER (WHERE ai_related) AS a
           FROM scored_posts WHERE subreddit IS NOT NULL AND extracted_at IS NOT NULL GROUP BY ALL),
 indexed AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY day) - 1 AS idx FROM daily)
