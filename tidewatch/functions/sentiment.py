@@ -149,11 +149,14 @@ def post_text(title: str = "title", body: str = "selftext") -> Column:
 
 
 def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, out: str = "sentiment_score",
-                   cols: Sequence[str] = ("title", "selftext"), only_where: Column | None = None) -> DataFrame:
+                   cols: Sequence[str] = ("title", "selftext"), only_where: Column | None = None,
+                   spread: bool = True) -> DataFrame:
     """Add the sentiment score of the joined text columns.
 
     With ``only_where`` the text is scored only on rows meeting the condition and
     the score is NULL elsewhere, which saves the tokenising where a job ignores it.
+    ``spread=False`` skips :func:`spread_for_cpu` for input that is already
+    partitioned for the work (it would otherwise plan the input early).
     """
     if isinstance(lexicon, Lexicon):
         lex = lexicon
@@ -162,7 +165,8 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, out: str = "sent
             lex = Lexicon.from_table(lexicon)
         except ValueError:
             return score_by_join(df, lexicon, out=out, cols=cols)
-    df = spread_for_cpu(df)
+    if spread:
+        df = spread_for_cpu(df)
     found = "_lexicon_hits"
     hits = lex.lookups(joined_lower(list(cols)), df.sparkSession)
     score = score_lookups(F.col(found))

@@ -27,10 +27,10 @@ PAGE_TABLES = {"posts": T.POST_PAGES, "repos": T.REPO_PAGES, "coins": T.COIN_PAG
 SNAPSHOT_TABLES = {"posts": T.POSTS, "repos": T.REPOS, "coins": T.COINS}
 
 
-def enrich_records(df: DataFrame, source: str, lexicon: Lexicon | None) -> DataFrame:
+def enrich_records(df: DataFrame, source: str, lexicon: Lexicon | None, spread: bool = True) -> DataFrame:
     """Add the computed columns of a source: AI flag, and post sentiment."""
     if source == "posts":
-        return with_sentiment(enrich.flag_posts(df), lexicon)
+        return with_sentiment(enrich.flag_posts(df), lexicon, spread=spread)
     if source == "repos":
         return enrich.flag_repos(df)
     return enrich.flag_coins(df)
@@ -56,7 +56,7 @@ def ensure_table(spark: SparkSession, folder: str, warehouse: str, source: str,
         # files per date), and spreads the text work over all tasks.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = T.read_table(spark, folder, SNAPSHOT_TABLES[source]).repartitionByRange(parts, "run_date", "id")
-        SN.initialize(spark, enrich_records(rows, source, lexicon), path, SPECS[source])
+        SN.initialize(spark, enrich_records(rows, source, lexicon, spread=False), path, SPECS[source])
     return path
 
 
