@@ -103,3 +103,30 @@ def test_join_scorer_agrees_with_inline_scorer(spark):
     rows = inline.join(joined, ["id", "run_date", "title"]).where(
         F.abs(F.col("sentiment_score") - F.col("joined")) > 1e-9)
     assert rows.count() == 0
+
+
+def test_flag_laws_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    words = st.sampled_from(["ai", "AI", "said", "Neural Network", "neural\nnetwork", "PyTorch", "nlp-kit",
+                             "x", "über", "٣", "machine learning", "MACHINE-LEARNING", " ", ",", "é"])
+    texts = st.lists(words, max_size=8).map("".join)
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.tuples(texts, st.one_of(st.none(), texts)), min_size=1, max_size=40))
+    def check(rows):
+        df = spark.createDataFrame(rows, "title string, selftext string")
+        sub = enrich.flag_posts(df).select(F.col("ai_related").alias("sub"))
+        whole = enrich.flag_posts(df, whole_word=True).select(F.col("ai_related").alias("whole"))
+        upper = enrich.flag_posts(df.select(F.upper("title").alias("title"), F.upper("selftext").alias("selftext")))
+        got = list(zip([r.sub for r in sub.collect()], [r.whole for r in whole.collect()],
+                       [r.ai_related for r in upper.collect()]))
+        for (title, body), (s, w, u) in zip(rows, got):
+            text = (title + " " + (body or "")).lower()
+            assert s == any(k in text for k in ("ai", "artificial intelligence", "machine learning",
+                                                "deep learning", "neural network", "nlp", "computer vision",
+                                                "tensorflow", "pytorch"))
+            assert s == u and (s or not w)
+
+    check()
