@@ -391,3 +391,33 @@ UNION ALL
 SELECT 'checks', to_date(check_timestamp), count(*), count(DISTINCT table_name) FROM check_history
 GROUP BY to_date(check_timestamp)
 """
+
+
+def repo_owner_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date: flagged repositories, their distinct owners (the part of
+    full_name before '/'), the owner with the most of them (ties: the first
+    name) and that owner's share. Counting per (date, owner) first keeps a
+    dominant owner to one partial row per task."""
+    repos = C.repos(spark, folder).where("ai_related").withColumn(
+        "owner", F.substring_index(F.col("full_name"), "/", 1))
+    per_owner = repos.groupBy("run_date", "owner").agg(F.count(F.lit(1)).alias("n"))
+    rank_key = F.when(F.col("owner").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("owner")))
+    per_day = per_owner.groupBy("run_date").agg(
+        F.sum("n").alias("flagged_repos"),
+        F.count("owner").alias("owners"),
+        F.min_by(F.struct("owner", "n"), rank_key).alias("_top"),
+    )
+    return per_day.select(
+        "run_date", "flagged_repos", "owners", F.col("_top.owner").alias("top_owner"),
+        (F.col("_top.n") / F.col("flagged_repos")).alias("top_owner_share"))
+
+
+REPO_OWNER_CONCENTRATION_SQL = f"""WITH {FLAGGED_REPOS_CTE},
+per_owner AS (SELECT run_date, split_part(full_name, '/', 1) AS owner, count(*) AS n
+              FROM flagged_repos WHERE ai_related GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY owner IS NULL, n DESC, owner) AS r
+           FROM per_owner)
+SELECT run_date, sum(n) AS flagged_repos, count(owner) AS owners,
+       max(CASE WHEN r = 1 AND owner IS NOT NULL THEN owner END) AS top_owner,
+       max(CASE WHEN r = 1 AND owner IS NOT NULL THEN n END) / sum(n) AS top_owner_share
+FROM ranked GROUP BY run_date"""
