@@ -1,3 +1,4 @@
+import pytest
 import regex
 
 from conftest import folder
@@ -130,3 +131,16 @@ def test_flag_laws_on_generated_text(spark):
             assert s == u and (s or not w)
 
     check()
+
+
+def test_sentiment_on_a_streaming_frame(spark, scratch):
+    src = f"{scratch}/in"
+    spark.createDataFrame([("not great", ""), ("very good", None)], "title string, selftext string") \
+        .write.parquet(src)
+    stream = spark.readStream.schema("title string, selftext string").parquet(src)
+    scored = with_sentiment(stream, Lexicon(LEX))
+    query = (scored.writeStream.format("memory").queryName("scored_stream")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(r.sentiment_score for r in spark.table("scored_stream").collect())
+    assert got == pytest.approx([-0.4, 0.91])

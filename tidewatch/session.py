@@ -72,6 +72,8 @@ def spread_for_cpu(df):
     when the input yields fewer tasks than the cluster has cores, as a small
     table stored in one Parquet row group does. Large inputs already have more
     tasks than cores, and then this is a no-op (no shuffle)."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
