@@ -84,7 +84,8 @@ def _variants(nodes: DataFrame, bits: int, side: int) -> DataFrame:
 def links(nodes: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     """Pairs (f0, f1) of different fingerprints within ``bits`` bits."""
     near = F.bit_count(F.col("f0").bitwiseXOR(F.col("f1"))) <= bits
-    pairs = _variants(nodes, bits, 0).join(_variants(nodes, bits, 1), ["slot", "rest"])
+    # the variants are far larger than the nodes, by whose size Spark would broadcast them
+    pairs = _variants(nodes, bits, 0).hint("merge").join(_variants(nodes, bits, 1), ["slot", "rest"])
     return pairs.where(near & ((F.col("slot") < 64) | (F.col("f0") < F.col("f1")))).select("f0", "f1")
 
 
