@@ -144,3 +144,13 @@ def test_sentiment_on_a_streaming_frame(spark, scratch):
     query.awaitTermination()
     got = sorted(r.sentiment_score for r in spark.table("scored_stream").collect())
     assert got == pytest.approx([-0.4, 0.91])
+
+
+def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark):
+    path = folder("sf0.001")
+    posts, lexicon = spark.read.parquet(f"{path}/post_snapshots.parquet"), spark.read.parquet(f"{path}/lexicon.parquet")
+    rows = lambda lex: sorted(with_sentiment(posts, lex).select("id", "run_date", "sentiment_score").collect(), key=str)
+    expected = rows(lexicon)
+    for size in (5_000, 50_000):
+        filler = spark.range(size).selectExpr("concat('zzfiller', id) word", "0.5D polarity", "0.5D subjectivity", "double(null) intensity", "'word' kind")
+        assert rows(lexicon.unionByName(filler)) == expected

@@ -89,3 +89,22 @@ def test_repos_defaults_and_bad_dates(spark):
     assert (got[11].description, got[11].language, got[11].topics) == (None, None, ["ml", "ml"])
     assert (got[10].search_query, got[10].stars) == ("q", 5)
     assert [(r.record_index, r.reason) for r in rejects.collect()] == [(2, "missing_field")]
+
+
+def test_fields_must_have_their_json_type(spark):
+    import json
+
+    good = {"id": 1, "name": "n", "full_name": "o/n", "stargazers_count": 1, "forks_count": 1, "watchers_count": 1, "size": 1,
+            "open_issues_count": 1, "created_at": "2026-01-02T03:04:05Z", "updated_at": "2026-01-02T03:04:05+02:00"}
+    wrong = [{"stargazers_count": "12"}, {"stargazers_count": 12.7}, {"stargazers_count": True}, {"name": 5}, {"name": False},
+             {"id": "1"}, {"size": 3_000_000_000}, {"created_at": 2026}]
+    accepted = [{}, {"created_at": "2026"}, {"id": None}]
+    body = json.dumps({"items": [{**good, **change} for change in accepted + wrong]})
+    pages = spark.createDataFrame([(1, "q", dt.datetime(2026, 1, 3), 200, body)],
+                                  "page_id long, search_query string, fetched_at timestamp_ntz, http_status int, body string")
+    rows, rejects = P.parse_pages(pages, P.REPO_FORMAT)
+    assert sorted(r.record_index for r in rejects.collect()) == list(range(len(accepted), len(accepted) + len(wrong)))
+    got = {r.record_index: r for r in rows.collect()}
+    assert got[0].created_at == dt.datetime(2026, 1, 2, 3, 4, 5)
+    assert got[0].updated_at == dt.datetime(2026, 1, 2, 1, 4, 5)
+    assert got[1].created_at is None and got[2].id is None

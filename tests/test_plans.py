@@ -33,9 +33,9 @@ def test_suite_scans_the_table_once(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = _plan(analytics.language_popularity(spark, folder("odd")))
+    plan = _plan(series.language_repo_trend(spark, folder("odd")))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
-    assert "selftext" not in scan and "topics" not in scan and "stars" in scan
+    assert "topics" not in scan and "stars" not in scan and "language" in scan
 
 
 def test_upsert_reads_only_touched_partitions(spark, scratch):

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import folder
 from tidewatch.functions import keywords
@@ -114,19 +115,39 @@ def test_gate_summary_counts_the_suite(spark, scratch):
     assert gate.verdict == ("fail" if gate.failed else "pass")
 
 
+def clean_copy(spark, target):
+    """The tables without the quirks that the quality gates stop at."""
+    path = folder("sf0.01")  # has enough rows a day for the minimum counts
+    for name in os.listdir(path):
+        df = spark.read.parquet(f"{path}/{name}")
+        if name in ("post_pages.parquet", "repo_pages.parquet", "coin_pages.parquet"):
+            df = df.where("http_status <> 200")
+        elif name == "repo_snapshots.parquet":
+            df = df.where("stars >= 0 and created_at <= timestamp_ntz'2026-12-29'").withColumn("description", F.lit("machine learning"))
+        elif name == "coin_snapshots.parquet":
+            df = df.where("current_price > 0 and coalesce(abs(price_change_24h), 0) <= 1000")
+        elif name == "post_snapshots.parquet":
+            df = df.where("score > 0 and num_comments < 3 * score")
+        df.write.parquet(f"{target}/{name}")
+    return target
+
+
 def test_daily_run_stops_at_a_failed_gate_but_keeps_the_load(spark, scratch):
-    path = folder("odd")
     warehouse = f"{scratch}/wh"
-    log = {r.step: r for r in daily_run.daily_run(spark, path, warehouse).collect()}
-    assert all(log[f"load_{s}"].status == "done" for s in ("posts", "repos", "coins"))
-    failed = [s for s, r in log.items() if r.status == "failed"]
-    if failed:
-        assert log["daily_report"].status == "skipped"
-    else:
-        assert os.path.isdir(f"{warehouse}/reports/daily_insights")
+    log = {r.step: r.status for r in daily_run.daily_run(spark, folder("odd"), warehouse).collect()}
+    assert all(log[f"load_{s}"] == "done" for s in ("posts", "repos", "coins"))
+    assert log["quality_repos"] == log["quality_coins"] == "failed"
+    assert log["quality_summary"] == log["daily_report"] == "skipped"
     assert spark.read.parquet(f"{warehouse}/post_snapshots").count() > 0
     metrics = spark.read.parquet(f"{warehouse}/data_quality_metrics")
-    assert metrics.select("table_name").distinct().count() >= 3
+    assert metrics.select("table_name").distinct().count() == 3
+
+
+def test_daily_run_ends_with_the_report(spark, scratch):
+    warehouse = f"{scratch}/wh"
+    log = {r.step: (r.status, r.detail) for r in daily_run.daily_run(spark, clean_copy(spark, f"{scratch}/in"), warehouse).collect()}
+    assert not {s: r for s, r in log.items() if r[0] in ("failed", "skipped")}
+    assert os.listdir(f"{warehouse}/reports/daily_insights")
 
 
 def test_missing_table_fails_after_saving(spark, scratch):
@@ -137,12 +158,28 @@ def test_missing_table_fails_after_saving(spark, scratch):
     assert [(r.metric_name, r.status) for r in saved] == [("table_exists", "FAIL")]
 
 
-def test_analysis_and_monitoring_runs(spark, scratch):
-    from tidewatch.plans import monitoring
+def test_a_broken_rule_stops_no_other(spark):
+    rules = (Q.Rule("absent", "business", lambda as_of: F.max("no_such_column") > 0), Q.Rule("present", "business", lambda as_of: F.max("n") > 0))
+    suite = Q.Suite("t", min_records=0, fail_on_empty=False, rules=rules)
+    df = spark.createDataFrame([(1,)], "n int")
+    got = {r[0]: r[1] for r in Q.evaluate(df, suite, AS_OF)}
+    assert (got["business_rule_absent"], got["business_rule_present"]) == ("WARNING", "PASS")
+    assert "business_rule_present" in {r[0] for r in Q.evaluate(df.limit(0), suite, AS_OF)}
+
 
+def test_analysis_run_has_the_figures_of_its_reports(spark, scratch):
     path = folder("odd")
-    analyses = {r.analysis: r for r in series.analysis_run(spark, path, report_dir=f"{scratch}/a").collect()}
-    assert set(analyses) == {"correlation", "sentiment"} and all(r.report for r in analyses.values())
-    checks = monitoring.monitoring_run(spark, path, report_dir=f"{scratch}/m").collect()
-    assert {r.check for r in checks} >= {"freshness", "failures"}
-    assert sum(1 for r in checks if r.check == "freshness") == 3
+    rows = {(r.analysis, r.measure): r for r in series.analysis_run(spark, path, report_dir=f"{scratch}/a").collect()}
+    assert len(rows) == 12
+    for name, job in (("correlation", series.correlation_analysis_report), ("sentiment", series.sentiment_impact_report)):
+        report = job(spark, path).first()
+        assert spark.read.text(f"{scratch}/a/{name}").count() > 0
+        for measure in series.ANALYSIS_MEASURES[name]:
+            row = rows[name, measure]
+            assert (row.value, row.status, row.insights) == (report[measure], report.status, report.insights)
+
+
+def test_daily_report_reads_only_its_days(spark):
+    summary = series.build_summary(spark, folder("sf0.001"), since=AS_OF.date())
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(run_date") == 3

@@ -161,9 +161,9 @@ def test_gate_raises_after_saving(spark, scratch):
 
     df = spark.createDataFrame([(1,), (2,)], "id int")
     log = f"{scratch}/log"
-    run_suite(spark, df, Q.Suite("t", min_records=1), AS_OF, log, enforce=True)  # passes
+    run_suite(spark, lambda: df, Q.Suite("t", min_records=1), AS_OF, log, enforce=True)  # passes
     with pytest.raises(Q.QualityGateError):
-        run_suite(spark, df, Q.Suite("t", min_records=5), AS_OF, log, enforce=True)
+        run_suite(spark, lambda: df, Q.Suite("t", min_records=5), AS_OF, log, enforce=True)
     saved = spark.read.parquet(log)
     assert saved.where("metric_name = 'record_count' AND status = 'FAIL'").count() == 1
 
@@ -227,3 +227,10 @@ def test_grouped_analysis_equals_per_group_runs(spark):
         assert grouped[g].asDict() == {"g": g, **alone.asDict()}
     corr = {(r.g, r.analysis_date): r for r in S.trailing_correlations(df, by=["g"]).collect()}
     assert corr[("b", D[3])].reddit_github_correlation == -1
+
+
+def test_correlations_of_a_billion_rows_a_day(spark):
+    days = [(dt.date(2026, 12, 1) + dt.timedelta(days=i), 1_000_000_000 + i * 1_000_000, 1_500_000_000 - i * 2_000_000, 7) for i in range(29)]
+    summary = spark.createDataFrame(days, "analysis_date date, " + ", ".join(f"{c} int" for c in S.COUNT_COLS))
+    last = S.trailing_correlations(summary).orderBy("analysis_date").collect()[-1]
+    assert [last[c] if last[c] is None else float(last[c]) for c in S.CORR_COLS] == [-1.0, None, None]

@@ -1,8 +1,10 @@
 """Snapshot upserts: the merge rule, replays, split batches and repair."""
 
 import datetime as dt
+import pathlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.sources import snapshots as SN
@@ -86,20 +88,57 @@ def test_merge_matches_model_for_any_split_and_order(spark, scratch):
             assert _table(spark, split) == want
 
 
-def test_repair_applies_an_unfinished_staged_copy(spark, scratch):
+@pytest.mark.parametrize("stop", ["staging", "replacing", "marking", "deleting", "half deleted"])
+def test_an_upsert_that_stops_anywhere_loses_nothing(spark, scratch, monkeypatch, stop):
     path = f"{scratch}/t"
-    SN.initialize(spark, spark.createDataFrame([("a", D1, "x", 1), ("b", D2, "z", 2)],
-                                               "id string, run_date date, title string, score int"), path, SPEC)
-    merged = SN.merge(W.read_table(spark, path).where(F.col("run_date") == D1),
-                      SN.reduce_batch(spark.createDataFrame([("a", D1, "y", 5, T0, 1, 0)], SCHEMA), SPEC), SPEC)
-    # A run that staged its merge and died before replacing the partition.
-    merged.write.partitionBy("run_date").parquet(f"{W.staging_root(path)}/crashed")
-    assert _table(spark, path) == [("a", D1, "x", 1), ("b", D2, "z", 2)]
-    assert W.repair(spark, path, "run_date") == 1
-    assert _table(spark, path) == [("a", D1, "x", 5), ("b", D2, "z", 2)]
+    old = [(k, d, "x", 1) for k in "abcdefgh" for d in (D1, D2)]
+    SN.initialize(spark, spark.createDataFrame(old, "id string, run_date date, title string, score int"), path, SPEC)
+    batch = spark.createDataFrame([("a", D1, "y", 5, T0, 1, 0), ("n", D1, "new", 6, T0, 1, 1)], SCHEMA)
+
+    def broken(*args, **kwargs):
+        raise InterruptedError(stop)
+
+    def half(spark, staged):
+        for file in list(pathlib.Path(staged).rglob("*.parquet"))[1:] + [pathlib.Path(staged, "_SUCCESS")]:
+            file.unlink()
+        broken()
+
+    touch = W._touch
+    with monkeypatch.context() as m:
+        if stop == "staging":
+            m.setattr(W, "_touch", broken)
+        elif stop == "replacing":
+            m.setattr(W, "_apply_staged", broken)
+        elif stop == "marking":
+            m.setattr(W, "_touch", lambda spark, path: broken() if path.endswith(W.APPLIED) else touch(spark, path))
+        else:
+            m.setattr(W, "_delete_own", half if stop == "half deleted" else broken)
+        with pytest.raises(InterruptedError):
+            SN.upsert(spark, path, batch, SPEC)
+    SN.upsert(spark, path, batch, SPEC)  # the next run
+    changed = {("a", D1): ("a", D1, "x", 5), ("n", D1): ("n", D1, "new", 6)}
+    assert _table(spark, path) == sorted({**{r[:2]: r for r in old}, **changed}.values())
     assert W.repair(spark, path, "run_date") == 0
 
 
+def test_a_null_id_is_a_key_like_any_other(spark, scratch):
+    path = f"{scratch}/t"
+    SN.initialize(spark, spark.createDataFrame([("a", D1, "x", 1)], "id string, run_date date, title string, score int"), path, SPEC)
+    batch = spark.createDataFrame([(None, D1, "no id", 3, T0, 1, 0)], SCHEMA)
+    for _ in range(2):
+        SN.upsert(spark, path, batch, SPEC)
+        rows = {tuple(r) for r in SN.read_snapshots(spark, path, SPEC).collect()}
+        assert rows == {("a", D1, "x", 1), (None, D1, "no id", 3)}
+
+
+def test_repeated_rejects_are_stored_once(spark, scratch):
+    rows = [("posts", 1, None, "shape"), ("posts", 1, None, "shape"), ("posts", 2, 0, "missing_field")]
+    rejects = spark.createDataFrame(rows, "source string, page_id long, record_index int, reason string")
+    for _ in range(2):
+        W.append_new_rows(spark, rejects, f"{scratch}/q")
+        assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
 def test_upsert_by_key_keeps_first_timestamp(spark, scratch):
     path = f"{scratch}/summary"
     first = spark.createDataFrame([(D1, 1, T0), (D2, 2, T0)], "d date, n int, ts timestamp_ntz")

@@ -8,26 +8,25 @@ the token before the word (or before its intensifier) is a negation. The score
 is the mean of the contributions clamped to [-1, 1], and 0.0 when nothing
 matches.
 
-The lexicon is a small dimension table. It is read once on the Spark driver
-(its size is checked) and embedded in the expression as a hash-bucketed array:
-each token costs one hash, one array access and a compare within a bucket of
-two or three entries, entirely inside the JVM. A literal map would scan all of
-its entries for every token. Lexicons above the size limit are scored with a
-distributed join instead (:func:`score_by_join`).
+A small lexicon is embedded in the expression as a hash-bucketed array: each
+token costs one hash, one array access and a compare within a bucket of two or
+three entries, entirely inside the JVM. A literal map would scan all of its
+entries for every token. Planning grows with the literal, so a lexicon of any
+other size stays a table and is joined to the tokens (:func:`score_by_join`),
+with the same scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.keywords import joined_lower
-from tidewatch.session import spread_for_cpu
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}']+"
-MAX_INLINE_LEXICON = 20000
+MAX_INLINE_LEXICON = 1000
 
 
 # Scores are averaged as decimals with this many places: the sum is then exact,
@@ -44,6 +43,14 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+def lexicon_entries(lexicon: DataFrame) -> DataFrame:
+    """Rows (word, kind, v) of a lexicon table: ``v`` is a word's polarity, or the
+    intensity of an intensifier or negation."""
+    value = F.when(F.col("kind") == "word", F.col("polarity")).otherwise(F.col("intensity"))
+    known = F.col("word").isNotNull() & F.col("kind").isin("word", "intensifier", "negation")
+    return lexicon.where(known & value.isNotNull()).select(F.lower("word").alias("word"), "kind", value.alias("v"))
+
+
 class Lexicon:
     """A word list of (word, kind, value) ready to embed in expressions.
 
@@ -58,23 +65,12 @@ class Lexicon:
         self._table: Column | None = None
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> "Lexicon":
-        """Read a lexicon table (word, polarity, intensity, kind), at most
-        ``max_entries`` rows; larger ones raise ``ValueError``."""
-        rows = (
-            lexicon.where(F.col("word").isNotNull() & F.col("kind").isin("word", "intensifier", "negation"))
-            .select(
-                F.lower("word").alias("word"),
-                "kind",
-                F.when(F.col("kind") == "word", F.col("polarity")).otherwise(F.col("intensity")).alias("v"),
-                F.xxhash64(F.lower("word")).alias("h"),
-            )
-            .where(F.col("v").isNotNull())
-            .limit(max_entries + 1)
-            .collect()
-        )
+    def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> "Lexicon | DataFrame":
+        """The lexicon table (word, polarity, intensity, kind) in the form that
+        scores fastest: embedded up to ``max_entries`` rows, else the table itself."""
+        rows = lexicon_entries(lexicon).withColumn("h", F.xxhash64("word")).limit(max_entries + 1).collect()
         if len(rows) > max_entries:
-            raise ValueError(f"lexicon has more than {max_entries} entries; use score_by_join")
+            return lexicon
         return cls([(r.word, r.kind, r.v) for r in rows], [r.h for r in rows])
 
     def _bucket_literal(self, spark) -> Column:
@@ -144,29 +140,16 @@ def score_lookups(found: Column) -> Column:
     return F.when(F.size(parts) == 0, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), mean)))
 
 
-def post_text(title: str = "title", body: str = "selftext") -> Column:
-    return joined_lower([title, body])
-
-
 def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, out: str = "sentiment_score",
-                   cols: Sequence[str] = ("title", "selftext"), only_where: Column | None = None,
-                   spread: bool = True) -> DataFrame:
+                   cols: Sequence[str] = ("title", "selftext"), only_where: Column | None = None) -> DataFrame:
     """Add the sentiment score of the joined text columns.
 
     With ``only_where`` the text is scored only on rows meeting the condition and
     the score is NULL elsewhere, which saves the tokenising where a job ignores it.
-    ``spread=False`` skips :func:`spread_for_cpu` for input that is already
-    partitioned for the work (it would otherwise plan the input early).
     """
-    if isinstance(lexicon, Lexicon):
-        lex = lexicon
-    else:
-        try:
-            lex = Lexicon.from_table(lexicon)
-        except ValueError:
-            return score_by_join(df, lexicon, out=out, cols=cols)
-    if spread:
-        df = spread_for_cpu(df)
+    lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon.from_table(lexicon)
+    if not isinstance(lex, Lexicon):
+        return score_by_join(df, lex, out, cols, only_where)
     found = "_lexicon_hits"
     hits = lex.lookups(joined_lower(list(cols)), df.sparkSession)
     score = score_lookups(F.col(found))
@@ -177,37 +160,37 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, out: str = "sent
 
 
 def score_by_join(df: DataFrame, lexicon: DataFrame, out: str = "sentiment_score",
-                  cols: Sequence[str] = ("title", "selftext")) -> DataFrame:
-    """The same score for a lexicon too large to embed: tokens are exploded with
-    their two predecessors, joined to the lexicon by hash-partitioned joins and
-    averaged per row. Costs two shuffles of the matched tokens."""
-    lex = lexicon.select(
-        F.lower("word").alias("w"),
-        "kind",
-        F.when(F.col("kind") == "word", F.col("polarity")).otherwise(F.col("intensity")).alias("v"),
-    ).where(F.col("v").isNotNull())
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    toks = keyed.select(
-        "_row",
-        F.posexplode(tokens(joined_lower(list(cols)))).alias("pos", "tok"),
-    )
-    words = lex.where(F.col("kind") == "word").select(F.col("w").alias("tok"), F.col("v").alias("pol"))
-    mods = lex.where(F.col("kind") != "word").select(F.col("w").alias("mtok"), F.col("kind").alias("mkind"),
-                                                      F.col("v").alias("mv"))
-    hits = toks.join(words, "tok")
-    ctx = toks.join(mods, toks.tok == mods.mtok).select(
-        "_row", F.col("pos").alias("mpos"), "mkind", "mv")
-    p1 = ctx.select("_row", (F.col("mpos") + 1).alias("pos"), F.col("mkind").alias("k1"), F.col("mv").alias("v1"))
-    p2 = ctx.select("_row", (F.col("mpos") + 2).alias("pos"), F.col("mkind").alias("k2"), F.col("mv").alias("v2"))
-    scored = hits.join(p1, ["_row", "pos"], "left").join(p2, ["_row", "pos"], "left")
-    boosted = F.col("k1") == "intensifier"
-    intensity = F.when(boosted, F.col("v1")).otherwise(F.lit(1.0))
-    neg = F.when(boosted & (F.col("k2") == "negation"), F.col("v2")).when(
-        ~F.coalesce(boosted, F.lit(False)) & (F.col("k1") == "negation"), F.col("v1")).otherwise(F.lit(1.0))
-    per_row = scored.groupBy("_row").agg(F.avg(F.col("pol") * intensity * neg).alias("_m"))
-    return (
-        keyed.join(per_row, "_row", "left")
-        .withColumn(out, F.when(F.col("_m").isNull(), F.lit(0.0))
-                    .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_m")))))
-        .drop("_row", "_m")
-    )
+                  cols: Sequence[str] = ("title", "selftext"), only_where: Column | None = None) -> DataFrame:
+    """The same score with the lexicon as a table of any size.
+
+    Equal texts are scored once, under two hashes of the text, which stay the same
+    when a task is run again. Tokens meet the lexicon in a plain join of two
+    shuffles, so Spark may broadcast a small lexicon and split frequent words.
+    """
+    text = joined_lower(list(cols))
+    key = ["_text_hash", "_text_check"]
+    hashes = {key[0]: F.xxhash64(text), key[1]: F.xxhash64(F.lit(1), text)}
+    wanted = df if only_where is None else df.where(only_where)
+    texts = wanted.select(*(h.alias(k) for k, h in hashes.items()), text.alias("text")).dropDuplicates(key)
+    toks = texts.select(*key, F.posexplode(tokens(F.col("text"))).alias("pos", "word"))
+    hits = toks.join(lexicon_entries(lexicon), "word").select(*key, "pos", "kind", "v")
+    order = Window.partitionBy(*key).orderBy("pos")
+    hits = hits.withColumn("p1", F.lag(F.struct("pos", "kind", "v"), 1).over(order)).withColumn(
+        "p2", F.lag(F.struct("pos", "kind", "v"), 2).over(order))
+
+    def stands(entry: str, back: int, kind: str) -> Column:
+        return F.coalesce((F.col(f"{entry}.pos") == F.col("pos") - back) & (F.col(f"{entry}.kind") == kind), F.lit(False))
+
+    boosted = stands("p1", 1, "intensifier")
+    intensity = F.when(boosted, F.col("p1.v")).otherwise(F.lit(1.0))
+    negation = F.when(boosted & stands("p2", 2, "negation"), F.col("p2.v")).when(
+        stands("p1", 1, "negation"), F.col("p1.v")).otherwise(F.lit(1.0))
+    words = hits.where(F.col("kind") == "word").withColumn("part", F.col("v") * intensity * negation)
+    # summed in text order, as the embedded lexicon does, so that scores are equal to the last digit
+    parts = F.sort_array(F.collect_list(F.struct("pos", "part")))
+    total = F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x["part"])
+    scores = words.groupBy(*key).agg((total / F.size(parts)).alias("_mean"))
+    score = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.coalesce("_mean", F.lit(0.0))))
+    if only_where is not None:
+        score = F.when(only_where, score)
+    return df.withColumns(hashes).join(scores, key, "left").withColumn(out, score).drop(*key, "_mean")

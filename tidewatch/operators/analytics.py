@@ -22,12 +22,6 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def _position_small(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
-    """Number an aggregated result whose row count is bounded by a small domain
-    (languages, weeks)."""
-    return df.withColumn(position, F.row_number().over(Window.orderBy(*order)))
-
-
 # -- rankings ---------------------------------------------------------------
 
 def top_engagement(posts: DataFrame, k: int = 20, lexicon=None) -> DataFrame:
@@ -109,7 +103,7 @@ def language_popularity(repos: DataFrame, latest_only: bool = False) -> DataFram
         .agg(F.count(F.lit(1)).alias("repo_count"), F.avg("stars").alias("avg_stars"),
              F.sum("stars").alias("total_stars"))
     )
-    return _position_small(agg, [F.col("repo_count").desc(), F.col("language").asc()]).select(
+    return global_position(agg, [F.col("repo_count").desc(), F.col("language").asc()]).select(
         "language", "repo_count", "avg_stars", F.col("total_stars").cast("long"), "position")
 
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -167,9 +168,15 @@ def _aggregates(df: DataFrame, suite: Suite, as_of: dt.datetime) -> tuple[list[C
     fresh = [c for c in FRESHNESS_CANDIDATES if c in cols]
     for i, c in enumerate(fresh):
         aggs.append(F.max(F.col(c)).alias(f"f{i}"))
+    broken = {}
     for i, r in enumerate(suite.rules):
         if r.expr is not None:
-            aggs.append(r.expr(as_of).alias(f"r{i}"))
+            rule = r.expr(as_of).alias(f"r{i}")
+            try:
+                df.agg(rule).schema  # resolves the rule alone, so that it cannot fail the others
+                aggs.append(rule)
+            except AnalysisException as err:
+                broken[i] = err
     for i, rg in enumerate(suite.ranges):
         x = F.col(rg.column).cast("double")
         outside = F.lit(False)
@@ -182,7 +189,7 @@ def _aggregates(df: DataFrame, suite: Suite, as_of: dt.datetime) -> tuple[list[C
     for i, d in enumerate(suite.distributions):
         x = F.col(d.column).cast("double")
         aggs += [F.stddev_samp(x).alias(f"sd{i}"), F.avg(x).alias(f"mu{i}")]
-    return aggs, {"null_cols": null_cols, "fresh": fresh}
+    return aggs, {"null_cols": null_cols, "fresh": fresh, "broken": broken}
 
 
 def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = True) -> list[tuple]:
@@ -195,14 +202,15 @@ def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = Tru
     aggs, meta = _aggregates(df, suite, as_of)
     row = df.agg(*aggs).collect()[0]
     rows = row["rows"]
+    broken = meta["broken"]
     ok = rows >= suite.min_records and not (rows == 0 and suite.fail_on_empty)
     out.append(("record_count", PASS if ok else FAIL,
                 f"{rows} records (minimum {suite.min_records})", float(rows), float(suite.min_records)))
-    if rows == 0:
+    if rows == 0 and suite.fail_on_empty:
         return out
     limit = 100.0 * suite.max_null_fraction
     for i, c in enumerate(meta["null_cols"]):
-        pct = 100.0 * row[f"n{i}"] / rows
+        pct = 100.0 * row[f"n{i}"] / max(rows, 1)
         out.append((f"null_percentage_{c}", PASS if pct <= limit else WARNING,
                     f"{pct:.2f}% NULL in {c} (limit {limit:.2f}%)", pct, limit))
     for i, c in enumerate(meta["fresh"]):
@@ -217,10 +225,12 @@ def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = Tru
     for i, r in enumerate(suite.rules):
         prefix = "business_rule_" if r.kind == "business" else "sql_check_"
         try:
+            if i in broken:
+                raise broken[i]
             value = row[f"r{i}"] if r.expr is not None else _sql_value(spark, df, suite, r.sql_text)
             out.append(_rule_result(prefix + r.name, r.kind, value))
         except Exception as err:  # a broken check reports itself instead of vanishing
-            out.append((prefix + r.name, WARNING, f"check failed: {err}"[:500], 0.0, 1.0))
+            out.append((prefix + r.name, WARNING, f"check failed: {err}", 0.0, 1.0))
     for i, rg in enumerate(suite.ranges):
         n = row[f"g{i}"]
         out.append((f"statistical_{rg.name}", PASS if n == 0 else WARNING,

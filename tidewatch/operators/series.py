@@ -32,13 +32,18 @@ SUMMARY_COLS = (
 STORED_SUMMARY_COLS = ("analysis_date", *COUNT_COLS, *CORR_COLS, "analysis_timestamp")
 
 
+# Daily counts in sums of products, which exceed 64 bits.
+WHOLE = "decimal(18,0)"
+
+
 # -- statistics -------------------------------------------------------------
 
 def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column,
                       min_points: int = 3) -> Column:
     """Pearson's r from running sums. With integer inputs every term up to the
     final square root is exact, so a constant series gives exactly 0 variance and
-    a NULL r rather than a rounding artefact."""
+    a NULL r rather than a rounding artefact. Decimals of 38 digits hold the
+    products for any number of rows a table can have."""
     cov = n * sxy - sx * sy
     vx = n * sxx - sx * sx
     vy = n * syy - sy * sy
@@ -49,7 +54,7 @@ def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Colum
 def pearson(x: str, y: str, min_points: int = 3) -> Column:
     """Aggregate Pearson's r of two integer columns (NULL below ``min_points`` or
     for a constant series)."""
-    xl, yl = F.col(x).cast("long"), F.col(y).cast("long")
+    xl, yl = F.col(x).cast(WHOLE), F.col(y).cast(WHOLE)
     return pearson_from_sums(
         F.count(F.lit(1)), F.sum(xl), F.sum(yl), F.sum(xl * xl), F.sum(yl * yl), F.sum(xl * yl), min_points)
 
@@ -103,7 +108,7 @@ def trailing_correlations(summary: DataFrame, days: int = 30, min_points: int =
     w = Window.partitionBy(*by).orderBy(F.unix_date("analysis_date")).rangeBetween(-days, 0)
     out = summary
     for name, x, y in CORR_PAIRS:
-        xl, yl = F.col(x).cast("long"), F.col(y).cast("long")
+        xl, yl = F.col(x).cast(WHOLE), F.col(y).cast(WHOLE)
         r = pearson_from_sums(
             F.count(F.lit(1)).over(w), F.sum(xl).over(w), F.sum(yl).over(w), F.sum(xl * xl).over(w),
             F.sum(yl * yl).over(w), F.sum(xl * yl).over(w), min_points)
@@ -149,7 +154,7 @@ def summary_history(posts: DataFrame, repos: DataFrame, coins: DataFrame, days:
             .distinct().select(F.col("run_date").alias("run")))
     grid = runs.select("run", F.explode(F.sequence(F.date_sub("run", days), F.col("run"))).alias("d"))
     seen = grid.join(by_visibility, "d").where(F.col("v") <= F.col("run")).groupBy("run", "d").agg(
-        *[F.sum(c).cast("long").alias(c) for c in COUNT_COLS], F.sum("_rows").alias("_rows"))
+        *[F.sum(c).cast(WHOLE).alias(c) for c in COUNT_COLS], F.sum("_rows").alias("_rows"))
     seen = seen.where(F.col("_rows") > 0)
     pair_cols = []
     for name, x, y in CORR_PAIRS:

@@ -19,7 +19,7 @@ FRESHNESS_AS_OF = dt.datetime(2026, 12, 31, 6, 0, 0)
 MONITOR_AS_OF = dt.datetime(2026, 12, 31, 23, 59, 59)
 
 
-def lexicon(spark: SparkSession, folder: str) -> Lexicon:
+def lexicon(spark: SparkSession, folder: str) -> Lexicon | DataFrame:
     return Lexicon.from_table(T.read_table(spark, folder, T.LEXICON))
 
 

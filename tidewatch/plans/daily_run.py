@@ -56,20 +56,20 @@ def daily_run(spark: SparkSession, folder: str, warehouse: str | None = None,
 
     quality_log = f"{warehouse}/data_quality_metrics"
     stages = [
-        ("quality_posts", posts, Q.POSTS_SUITE),
-        ("quality_repos", repos, Q.REPOS_SUITE),
-        ("quality_coins", coins, Q.COINS_SUITE),
-        ("quality_summary", W.read_table(spark, summary_path).select(*S.STORED_SUMMARY_COLS), Q.SUMMARY_SUITE),
+        ("quality_posts", lambda: SN.read_snapshots(spark, paths["posts"], SN.POSTS), Q.POSTS_SUITE),
+        ("quality_repos", lambda: SN.read_snapshots(spark, paths["repos"], SN.REPOS), Q.REPOS_SUITE),
+        ("quality_coins", lambda: SN.read_snapshots(spark, paths["coins"], SN.COINS), Q.COINS_SUITE),
+        ("quality_summary", lambda: W.read_table(spark, summary_path).select(*S.STORED_SUMMARY_COLS), Q.SUMMARY_SUITE),
     ]
     stopped = None
-    for i, (step, df, suite) in enumerate(stages):
+    for i, (step, load, suite) in enumerate(stages):
         # The three table suites run side by side; a failure among them stops
         # the summary suite and everything after it.
         if stopped and i >= 3:
             log.append((step, "skipped", f"stopped by {stopped}"))
             continue
         try:
-            run_suite(spark, df, suite, as_of, quality_log, enforce=True)
+            run_suite(spark, load, suite, as_of, quality_log, enforce=True)
             log.append((step, "passed", f"results appended to {quality_log}"))
         except Q.QualityGateError as err:
             log.append((step, "failed", str(err)))

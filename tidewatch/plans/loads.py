@@ -27,16 +27,16 @@ PAGE_TABLES = {"posts": T.POST_PAGES, "repos": T.REPO_PAGES, "coins": T.COIN_PAG
 SNAPSHOT_TABLES = {"posts": T.POSTS, "repos": T.REPOS, "coins": T.COINS}
 
 
-def enrich_records(df: DataFrame, source: str, lexicon: Lexicon | None, spread: bool = True) -> DataFrame:
+def enrich_records(df: DataFrame, source: str, lexicon: Lexicon | DataFrame | None) -> DataFrame:
     """Add the computed columns of a source: AI flag, and post sentiment."""
     if source == "posts":
-        return with_sentiment(enrich.flag_posts(df), lexicon, spread=spread)
+        return with_sentiment(enrich.flag_posts(df), lexicon)
     if source == "repos":
         return enrich.flag_repos(df)
     return enrich.flag_coins(df)
 
 
-def records_batch(good: DataFrame, source: str, lexicon: Lexicon | None) -> DataFrame:
+def records_batch(good: DataFrame, source: str, lexicon: Lexicon | DataFrame | None) -> DataFrame:
     """Accepted page records as snapshot rows with their landing order."""
     stamped = good.withColumns({"run_date": F.to_date("fetched_at"), "extracted_at": F.col("fetched_at")})
     spec = SPECS[source]
@@ -47,7 +47,7 @@ def table_path(warehouse: str, source: str) -> str:
     return f"{warehouse}/{SPECS[source].name}"
 
 
-def ensure_table(spark: SparkSession, folder: str, warehouse: str, source: str, lexicon: Lexicon | None) -> str:
+def ensure_table(spark: SparkSession, folder: str, warehouse: str, source: str, lexicon: Lexicon | DataFrame | None) -> str:
     """The warehouse table of a source, created from the folder's snapshots if absent."""
     path = table_path(warehouse, source)
     if not W.table_exists(spark, path):
@@ -56,19 +56,19 @@ def ensure_table(spark: SparkSession, folder: str, warehouse: str, source: str,
         # files per date), and spreads the text work over all tasks.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = T.read_table(spark, folder, SNAPSHOT_TABLES[source]).repartitionByRange(parts, "run_date", "id")
-        SN.initialize(spark, enrich_records(rows, source, lexicon, spread=False), path, SPECS[source])
+        SN.initialize(spark, enrich_records(rows, source, lexicon), path, SPECS[source])
     return path
 
 
-def load_pages(spark: SparkSession, pages: DataFrame, source: str, path: str, lexicon: Lexicon | None,
+def load_pages(spark: SparkSession, pages: DataFrame, source: str, path: str, lexicon: Lexicon | DataFrame | None,
                quarantine_dir: str) -> None:
     """Parse landed pages, quarantine rejects and upsert the accepted records."""
     fmt = P.FORMATS[source]
     # Bodies are parsed once for both the quarantine and the upsert.
-    checked = P.check_pages(pages, fmt).persist()
+    checked = P.check_pages(P.distinct_pages(pages), fmt).persist()
     try:
         good, rejects = P.parse_checked(checked, fmt)
-        W.append_rows(rejects, quarantine_dir)
+        W.append_new_rows(spark, rejects, quarantine_dir)
         SN.upsert(spark, path, records_batch(good, source, lexicon), SPECS[source])
     finally:
         checked.unpersist()

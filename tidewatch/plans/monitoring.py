@@ -23,7 +23,7 @@ def freshness_monitor(spark: SparkSession, folder: str, as_of: dt.datetime = C.F
     """Per entity table: records, newest extraction, age in hours, stale alert; alert lines saved."""
     tables = {T.LOG_NAMES[name]: T.read_table(spark, folder, name).select("extracted_at")
               for name in T.SNAPSHOT_TABLES}
-    out = M.freshness(tables, as_of)
+    out = W.settled(M.freshness(tables, as_of))
     alerts = out.where("alert").select(F.col("alert_line").alias("report"))
     W.write_report(alerts, report_dir or f"{work_dir(spark, 'reports')}/freshness")
     return out
@@ -41,7 +41,7 @@ FROM {name}""" for name, log in T.LOG_NAMES.items())
 def quality_performance_monitor(spark: SparkSession, folder: str, as_of: dt.datetime = C.MONITOR_AS_OF,
                                 report_dir: str | None = None) -> DataFrame:
     """Per checked table over the last 24 hours: checks, mean metric, failures; lines saved."""
-    out = M.quality_rollup(T.read_table(spark, folder, T.CHECKS), as_of)
+    out = W.settled(M.quality_rollup(T.read_table(spark, folder, T.CHECKS), as_of))
     W.write_report(out.orderBy("table_name").select(F.col("report_line").alias("report")),
                    report_dir or f"{work_dir(spark, 'reports')}/performance")
     return out
@@ -78,21 +78,43 @@ QUALITY_PASS_RATE_DAILY_SQL = """SELECT table_name, check_timestamp::DATE AS day
 FROM check_history GROUP BY ALL"""
 
 
-def monitoring_run(spark: SparkSession, folder: str, report_dir: str | None = None,
-                   freshness_as_of: dt.datetime = C.FRESHNESS_AS_OF,
-                   monitor_as_of: dt.datetime = C.MONITOR_AS_OF) -> DataFrame:
-    """The monitoring run: table freshness with its alert lines, and independently
-    the last day's check performance with the failure alert. One row per finding."""
+# The monitoring run comes every six hours; this is the last one of the data.
+MONITORING_RUN_AS_OF = dt.datetime(2026, 12, 31, 18, 0, 0)
+
+
+def monitoring_run(spark: SparkSession, folder: str, as_of: dt.datetime = MONITORING_RUN_AS_OF,
+                   report_dir: str | None = None) -> DataFrame:
+    """The monitoring run: freshness of every entity table, the last day's checks
+    per table, and their failures together. Rows (monitor, table_name, records,
+    value, alert), where value is the age in hours or the number of failed checks.
+    If one monitor fails, the other still reports before the error is raised."""
     reports = report_dir or work_dir(spark, "reports")
-    fresh = freshness_monitor(spark, folder, freshness_as_of, f"{reports}/freshness")
-    perf = quality_performance_monitor(spark, folder, monitor_as_of, f"{reports}/performance")
-    alert = failure_alert(spark, folder, monitor_as_of)
-    return (
-        fresh.select(F.lit("freshness").alias("check"), "table_name", "alert",
-                     F.coalesce("alert_line", F.format_string("%s is fresh", "table_name")).alias("detail"))
-        .unionByName(perf.select(F.lit("performance").alias("check"), "table_name",
-                                 (F.col("failed_checks") > 0).alias("alert"), F.col("report_line").alias("detail")))
-        .unionByName(alert.select(F.lit("failures").alias("check"), F.lit(None).cast("string").alias("table_name"),
-                                  "alert", F.format_string("%d failed checks in the last day",
-                                                           "total_failures").alias("detail")))
-    )
+    rows, failed = [], []
+    try:
+        for r in freshness_monitor(spark, folder, as_of, f"{reports}/freshness").collect():
+            rows.append(("freshness", r.table_name, r.total_records, r.hours_old, r.alert))
+    except Exception as err:
+        failed.append(err)
+    try:
+        checked = quality_performance_monitor(spark, folder, as_of, f"{reports}/performance").collect()
+        rows += [("quality", r.table_name, r.total_checks, float(r.failed_checks), None) for r in checked]
+        alert = failure_alert(spark, folder, as_of).first()
+        rows.append(("failures", "all", sum(r.total_checks for r in checked), float(alert.total_failures), alert.alert))
+    except Exception as err:
+        failed.append(err)
+    if failed:
+        raise failed[0]
+    return spark.createDataFrame(rows, "monitor string, table_name string, records long, value double, alert boolean")
+
+
+_RUN_TS = MONITORING_RUN_AS_OF.isoformat(sep=" ")
+MONITORING_RUN_SQL = f"""WITH recent AS (
+  SELECT * FROM check_history
+  WHERE check_timestamp BETWEEN TIMESTAMP '{_RUN_TS}' - INTERVAL 24 HOUR AND TIMESTAMP '{_RUN_TS}'),
+fresh AS ({FRESHNESS_MONITOR_FIGURES_SQL.replace(FRESH_TS, _RUN_TS)})
+SELECT 'freshness' AS monitor, table_name, total_records AS records, hours_old AS value, alert FROM fresh
+UNION ALL
+SELECT 'quality', table_name, count(*), count(*) FILTER (WHERE status = 'FAIL'), NULL FROM recent GROUP BY table_name
+UNION ALL
+SELECT 'failures', 'all', count(*), count(*) FILTER (WHERE status = 'FAIL'),
+       count(*) FILTER (WHERE status = 'FAIL') > 5 FROM recent"""

@@ -5,7 +5,9 @@ quality log (a Parquet table partitioned by check date)."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,18 @@ from tidewatch.sources import tables as T
 from tidewatch.sources import warehouse as W
 
 
-def run_suite(spark: SparkSession, df: DataFrame, suite: Q.Suite, as_of: dt.datetime, log_dir: str | None = None,
-              enforce: bool = False) -> DataFrame:
-    """Evaluate a suite, append its results to the quality log, then (with
-    ``enforce``) raise :class:`QualityGateError` if any check failed."""
-    results = Q.evaluate(df, suite, as_of)
+def run_suite(spark: SparkSession, load: Callable[[], DataFrame], suite: Q.Suite, as_of: dt.datetime,
+              log_dir: str | None = None, enforce: bool = False) -> DataFrame:
+    """Evaluate a suite over the table that ``load`` opens, append its results to
+    the quality log, then (with ``enforce``) raise :class:`QualityGateError` if any
+    check failed. A table that is not there is a FAIL, saved like any other."""
+    try:
+        df = load()
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        df = None
+    results = Q.evaluate(df, suite, as_of, exists=df is not None)
     log = log_dir or f"{work_dir(spark, 'quality')}/data_quality_metrics"
     W.append_rows(Q.log_rows(spark, results, suite.table_name, as_of)
                   .withColumn("check_date", F.to_date("check_timestamp")), log, "check_date")
@@ -33,42 +42,32 @@ def run_suite(spark: SparkSession, df: DataFrame, suite: Q.Suite, as_of: dt.date
 
 def run_table_suite(spark: SparkSession, path: str, suite: Q.Suite, as_of: dt.datetime,
                     log_dir: str | None = None, enforce: bool = True) -> DataFrame:
-    """A suite over a stored warehouse table. A missing table or an empty one
-    (when the suite fails on empty) gives a FAIL that is saved before raising."""
-    exists = W.table_exists(spark, path)
-    df = W.read_table(spark, path) if exists else None
-    results = Q.evaluate(df, suite, as_of, exists=exists)
-    log = log_dir or f"{work_dir(spark, 'quality')}/data_quality_metrics"
-    W.append_rows(Q.log_rows(spark, results, suite.table_name, as_of)
-                  .withColumn("check_date", F.to_date("check_timestamp")), log, "check_date")
-    if enforce:
-        Q.enforce(results)
-    return Q.results_frame(spark, results)
+    """A suite over a stored warehouse table."""
+    return run_suite(spark, lambda: W.read_table(spark, path), suite, as_of, log_dir, enforce)
 
 
 def quality_suite_posts(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                         log_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Post table suite: existence, count, null shares, freshness, rules, score spread."""
-    return run_suite(spark, C.posts(spark, folder), Q.POSTS_SUITE, as_of, log_dir, enforce)
+    return run_suite(spark, lambda: C.posts(spark, folder), Q.POSTS_SUITE, as_of, log_dir, enforce)
 
 
 def quality_suite_repos(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                         log_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Repository table suite: existence, count, null shares, freshness, rules, star spread."""
-    return run_suite(spark, C.repos(spark, folder), Q.REPOS_SUITE, as_of, log_dir, enforce)
+    return run_suite(spark, lambda: C.repos(spark, folder), Q.REPOS_SUITE, as_of, log_dir, enforce)
 
 
 def quality_suite_coins(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                         log_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Coin table suite: existence, count, null shares, freshness, price rules and spread."""
-    return run_suite(spark, C.coins(spark, folder), Q.COINS_SUITE, as_of, log_dir, enforce)
+    return run_suite(spark, lambda: C.coins(spark, folder), Q.COINS_SUITE, as_of, log_dir, enforce)
 
 
 def quality_suite_summary(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                           log_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Daily summary suite: existence, count, null shares and correlation range."""
-    summary = SP.build_summary(spark, folder, as_of).select(*S.STORED_SUMMARY_COLS)
-    return run_suite(spark, summary, Q.SUMMARY_SUITE, as_of, log_dir, enforce)
+    return run_suite(spark, lambda: SP.build_summary(spark, folder, as_of).select(*S.STORED_SUMMARY_COLS), Q.SUMMARY_SUITE, as_of, log_dir, enforce)
 
 
 def quality_gate_summary(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,

@@ -28,8 +28,13 @@ def summary_inputs(spark: SparkSession, folder: str):
     return posts, C.repos(spark, folder), C.coins(spark, folder)
 
 
-def build_summary(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF) -> DataFrame:
-    return S.daily_summary(*summary_inputs(spark, folder), as_of)
+def build_summary(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
+                  since: dt.date | None = None) -> DataFrame:
+    """The daily summary, of all run dates or of those from ``since`` on."""
+    inputs = summary_inputs(spark, folder)
+    if since is not None:
+        inputs = [df.where(F.col("run_date") >= F.lit(since)) for df in inputs]
+    return S.daily_summary(*inputs, as_of)
 
 
 def daily_summary_build(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
@@ -106,8 +111,8 @@ def summary_history_replay(spark: SparkSession, folder: str) -> DataFrame:
 def daily_insights_report(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                           report_dir: str | None = None) -> DataFrame:
     """Today's summary counts and correlations as text; saved as a report file."""
-    summary = build_summary(spark, folder, as_of)
-    out = S.daily_report(summary, as_of)
+    summary = build_summary(spark, folder, as_of, since=as_of.date() - dt.timedelta(days=30))
+    out = W.settled(S.daily_report(summary, as_of))
     W.write_report(out, report_dir or f"{work_dir(spark, 'reports')}/daily_insights")
     return out
 
@@ -118,7 +123,7 @@ def correlation_analysis_report(spark: SparkSession, folder: str, as_of: dt.date
     posts = C.posts(spark, folder, sentiment=False)
     summary = S.daily_counts(posts.withColumn("sentiment_score", F.lit(None).cast("double")),
                              C.repos(spark, folder), C.coins(spark, folder))
-    out = S.correlation_analysis(summary, as_of)
+    out = W.settled(S.correlation_analysis(summary, as_of))
     W.write_report(out, report_dir or f"{work_dir(spark, 'reports')}/correlation_analysis")
     return out
 
@@ -152,7 +157,7 @@ def sentiment_impact_report(spark: SparkSession, folder: str, as_of: dt.datetime
                             report_dir: str | None = None) -> DataFrame:
     """The week's sentiment mean, trend, AI post totals and insight labels; saved as text."""
     daily = S.daily_sentiment(_scored_posts(spark, folder, as_of, 7), as_of, 7)
-    out = S.sentiment_report(daily)
+    out = W.settled(S.sentiment_report(daily))
     W.write_report(out, report_dir or f"{work_dir(spark, 'reports')}/sentiment_impact")
     return out
 
@@ -271,12 +276,29 @@ SELECT subreddit, count(*)::INT AS days, avg(share) AS mean_share,
 FROM indexed GROUP BY subreddit"""
 
 
+# The figures that each analysis of a run reports.
+ANALYSIS_MEASURES = {
+    "correlation": ("data_points", "rg", "rc", "gc", "posts_slope", "repos_slope", "coins_slope"),
+    "sentiment": ("days", "mean_sentiment", "slope", "total_ai_posts", "posts_per_day"),
+}
+
+
 def analysis_run(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                  report_dir: str | None = None) -> DataFrame:
-    """The daily analysis: the thirty-day correlation analysis and, independently,
-    the weekly sentiment analysis; each saves its report. One row per analysis."""
+    """The nightly analysis: thirty-day correlations and, independently, the week's
+    sentiment. One row per analysis and measure, with the analysis' status and
+    insights; both reports are saved. If one analysis fails, the other is still
+    finished and saved before the error is raised."""
     reports = report_dir or work_dir(spark, "reports")
-    corr = correlation_analysis_report(spark, folder, as_of, f"{reports}/correlation_analysis")
-    sent = sentiment_impact_report(spark, folder, as_of, f"{reports}/sentiment_impact")
-    return corr.select(F.lit("correlation").alias("analysis"), "status", "report").unionByName(
-        sent.select(F.lit("sentiment").alias("analysis"), "status", "report"))
+    jobs = {"correlation": correlation_analysis_report, "sentiment": sentiment_impact_report}
+    done, failed = [], []
+    for name, job in jobs.items():
+        try:
+            row = job(spark, folder, as_of, f"{reports}/{name}").first()
+        except Exception as err:
+            failed.append(err)
+            continue
+        done += [(name, m, None if row[m] is None else float(row[m]), row.status, row.insights) for m in ANALYSIS_MEASURES[name]]
+    if failed:
+        raise failed[0]
+    return spark.createDataFrame(done, "analysis string, measure string, value double, status string, insights array<string>")

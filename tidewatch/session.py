@@ -30,17 +30,6 @@ def build_session(master: str | None = None, app: str = "tidewatch", **extra: st
     return builder.getOrCreate()
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime-settable settings to an existing session."""
-    for key in (
-        "spark.sql.session.timeZone",
-        "spark.sql.ansi.enabled",
-        "spark.sql.sources.partitionOverwriteMode",
-    ):
-        spark.conf.set(key, SESSION_SETTINGS[key])
-    return spark
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and working tables.
 
@@ -65,16 +54,3 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/tidewatch/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def spread_for_cpu(df):
-    """Spread rows before CPU-heavy per-row work (text scoring, JSON parsing)
-    when the input yields fewer tasks than the cluster has cores, as a small
-    table stored in one Parquet row group does. Large inputs already have more
-    tasks than cores, and then this is a no-op (no shuffle)."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

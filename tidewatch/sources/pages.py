@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.session import spread_for_cpu
-
+# ISO 8601 date and time, with or without a fraction and a UTC offset.
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -125,21 +125,32 @@ def _convert(raw: Column, kind: str) -> Column:
         micros = (secs * F.lit(1000000)).try_cast("bigint")
         return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH))
     if kind == "timestamp_text":
-        return F.try_variant_get(raw, "$", "string").try_cast("timestamp_ntz")
+        text = F.try_variant_get(raw, "$", "string")
+        has_zone = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+        moment = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+        local = moment.cast("timestamp_ntz")
+        return F.when(text.rlike(TIMESTAMP_PATTERN), F.convert_timezone(F.current_timezone(), F.lit("UTC"), local))
     raise ValueError(kind)
 
 
+# What each kind of field looks like in JSON, as Spark names a variant's type.
+_JSON_TYPES = {
+    "string": "^STRING$",
+    "timestamp_text": "^STRING$",
+    "int": "^BIGINT$",
+    "bigint": "^BIGINT$",
+    "string_array": "^ARRAY<(STRING|VOID)>$",
+}
+_JSON_NUMBER = "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+
 def _type_ok(raw: Column, kind: str) -> Column:
-    """Whether a present field holds a value of its type (JSON null counts as present)."""
-    if kind in ("string", "timestamp_text"):
-        probe = F.try_variant_get(raw, "$", "string")
-    elif kind in ("int", "bigint"):
-        probe = F.try_variant_get(raw, "$", kind)
-    elif kind == "string_array":
-        probe = F.try_variant_get(raw, "$", "array<string>")
-    else:
-        probe = F.try_variant_get(raw, "$", "double")
-    return F.is_variant_null(raw) | probe.isNotNull()
+    """Whether a present field holds a value of its type (JSON null counts as
+    present). A quoted number is text, and a fraction is no whole number."""
+    ok = F.schema_of_variant(raw).rlike(_JSON_TYPES.get(kind, _JSON_NUMBER))
+    if kind in ("int", "bigint"):
+        ok = ok & F.try_variant_get(raw, "$", kind).isNotNull()  # within range
+    return F.is_variant_null(raw) | F.coalesce(ok, F.lit(False))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -167,7 +178,7 @@ def check_pages(pages: DataFrame, fmt: PageFormat) -> DataFrame:
     """Each page parsed once: ``page_reason`` (NULL for a good page) and the
     record array. Persist it when both records and rejects are needed."""
     reason, records = _page_reason(fmt)
-    return _with_doc(spread_for_cpu(pages)).select(
+    return _with_doc(pages).select(
         "page_id", *fmt.page_cols, reason.alias("page_reason"), records.alias("_records"))
 
 
@@ -195,7 +206,7 @@ def _typed(fmt: PageFormat) -> list[Column]:
     cols = []
     for f in fmt.fields:
         raw = F.col(f"_raw_{f.name}")
-        value = _convert(raw, f.kind)
+        value = F.when(_type_ok(raw, f.kind), _convert(raw, f.kind))
         if not f.required:
             if f.kind == "string_array":
                 default = F.array().cast("array<string>")

@@ -107,15 +107,14 @@ def merge(stored: DataFrame | None, reduced: DataFrame, spec: SnapshotSpec) -> D
             *[F.col(f"_bu.{c}").alias(c) for c in spec.updated],
             F.col("_bf._o").alias(FIRST), F.col("_bu._o").alias(LAST),
         ).select(*spec.columns, FIRST, LAST)
-    s = stored.alias("s")
-    b = reduced.alias("b")
+    s = stored.withColumn("_here", F.lit(True)).alias("s")
+    b = reduced.withColumn("_here", F.lit(True)).alias("b")
     cond = None
     for k in spec.keys:
-        c = F.col(f"s.{k}") == F.col(f"b.{k}")
+        c = F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}"))
         cond = c if cond is None else cond & c
     joined = s.join(b, cond, "full_outer")
-    in_s = F.col(f"s.{spec.keys[0]}").isNotNull()
-    in_b = F.col(f"b.{spec.keys[0]}").isNotNull()
+    in_s, in_b = F.col("s._here").isNotNull(), F.col("b._here").isNotNull()  # an id may be NULL
     bf_o, bu_o = F.col("b._bf._o"), F.col("b._bu._o")
     s_first, s_last = F.col(f"s.{FIRST}"), F.col(f"s.{LAST}")
     newer_first = (bf_o > s_first) if spec.fixed_from_last else (bf_o < s_first)
@@ -135,12 +134,11 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: SnapshotSpec)
     W.repair(spark, path, PARTITION)
     reduced = reduce_batch(batch, spec).persist()
     try:
-        touched = W.touched_values(reduced, PARTITION)
-        if not touched:
+        if reduced.isEmpty():
             return
         stored = None
         if W.table_exists(spark, path):
-            stored = W.read_table(spark, path).where(F.col(PARTITION).isin(touched))
+            stored = W.touched_rows(W.read_table(spark, path), reduced, PARTITION)
         W.replace_partitions(spark, merge(stored, reduced, spec), path, PARTITION)
     finally:
         reduced.unpersist()

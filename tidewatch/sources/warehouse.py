@@ -8,6 +8,10 @@ table, the whole table). A run that dies between staging and replacement
 leaves a complete staged copy behind; the next upsert into the table
 re-applies it first, so a half-replaced table is repaired before new data is
 merged.
+
+Whether a staged copy counts is recorded beside it, never in it: ``<copy>.staged``
+appears once it is complete, and ``<copy>.applied`` before any of it is deleted.
+A copy that was deleted in part can therefore never be taken for a whole one.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STAGING = "_staging"
-DONE_MARKER = "_APPLIED"
+STAGED, APPLIED = ".staged", ".applied"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -78,7 +82,7 @@ def _apply_staged(spark: SparkSession, table: str, staged: str, partition_col: s
     if partition_col:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
     writer.parquet(table)
-    _touch(spark, f"{staged}/{DONE_MARKER}")
+    _touch(spark, staged + APPLIED)
 
 
 def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
@@ -86,7 +90,7 @@ def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
     replacing. Returns how many staged copies were applied."""
     applied = 0
     for staged in list_dirs(spark, staging_root(table)):
-        if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{DONE_MARKER}"):
+        if path_exists(spark, staged + STAGED) and not path_exists(spark, staged + APPLIED):
             _apply_staged(spark, table, staged, partition_col)
             applied += 1
     return applied
@@ -94,22 +98,25 @@ def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
 
 def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, partition_col: str | None) -> None:
     """Replace exactly the partitions present in ``merged`` (the whole table
-    when it is unpartitioned), via a staged copy."""
+    when it is unpartitioned), via a staged copy. Rows are dealt out by partition
+    first, so that a partition gets few files."""
     staged = f"{staging_root(table)}/{uuid.uuid4().hex}"
+    if partition_col:
+        others = [c for c in merged.columns if c != partition_col][:1]
+        merged = merged.repartitionByRange(partition_col, *others)
     writer = merged.write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(staged)
+    _touch(spark, staged + STAGED)
     _apply_staged(spark, table, staged, partition_col)
     _delete_own(spark, staged)
 
 
-def touched_values(df: DataFrame, col: str, limit: int = 100000) -> list:
-    """Distinct values of a partition column in a batch (dates: a small, bounded set)."""
-    values = [r[0] for r in df.select(col).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"batch touches more than {limit} partitions")
-    return sorted(v for v in values if v is not None)
+def touched_rows(stored: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """Stored rows in the partitions that a batch touches. The join prunes the
+    other partitions from the scan."""
+    return stored.join(batch.select(col).distinct(), col, "left_semi")
 
 
 def upsert_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str, keep_first: Sequence[str] = (),
@@ -127,7 +134,7 @@ def upsert_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str, k
         return read_table(spark, table)
     old = read_table(spark, table)
     if partition_col:
-        old = old.where(F.col(partition_col).isin(touched_values(batch, partition_col)))
+        old = touched_rows(old, batch, partition_col)
     b = batch.alias("b")
     o = old.alias("o")
     joined = b.join(o, F.col(f"b.{key}") == F.col(f"o.{key}"), "full_outer")
@@ -152,6 +159,22 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
+def append_new_rows(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Append the rows that the table does not hold yet, each once, so that a
+    repeated run adds nothing. NULLs count as equal."""
+    df = df.distinct()
+    if table_exists(spark, path):
+        stored = read_table(spark, path).select(df.columns).distinct().alias("stored")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in df.columns]
+        df = df.alias("new").join(stored, same, "left_anti")
+    append_rows(df, path)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """A report's few rows, computed once for all later uses."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def write_report(df: DataFrame, path: str, col: str = "report") -> None:
     """Save the text column of a small report result as one file of lines in a
     new folder (an existing folder is an error, never overwritten)."""

@@ -34,13 +34,13 @@ def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trig
 
 
 def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_dir: str,
-                       lexicon: Lexicon | None):
+                       lexicon: Lexicon | DataFrame | None):
     """The foreachBatch function: quarantine rejects, then upsert accepted records."""
     spec = SN.POSTS if source == "posts" else SN.REPOS if source == "repos" else SN.COINS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fmt = P.FORMATS[source]
-        checked = P.check_pages(batch, fmt).persist()  # bodies parsed once per micro-batch
+        checked = P.check_pages(P.distinct_pages(batch), fmt).persist()  # bodies parsed once per micro-batch
         try:
             good, rejects = P.parse_checked(checked, fmt)
             # Keyed by batch id: a retried micro-batch whose rejects were already
@@ -58,7 +58,7 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
 
 
 def incremental_ingest(spark: SparkSession, landing: str, source: str, table: str, checkpoint: str,
-                       quarantine_dir: str, lexicon: Lexicon | None = None,
+                       quarantine_dir: str, lexicon: Lexicon | DataFrame | None = None,
                        max_files_per_trigger: int | None = 1000, file_glob: str | None = None,
                        schema=None) -> None:
     """Process every landed file not yet recorded in ``checkpoint`` and stop.
