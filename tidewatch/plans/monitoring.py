@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import monitor as M
+from tidewatch.operators.comparison import compare_snapshots, rank_drift
 from tidewatch.plans import common as C
 from tidewatch.session import work_dir
 from tidewatch.sources import tables as T
@@ -118,3 +119,41 @@ SELECT 'quality', table_name, count(*), count(*) FILTER (WHERE status = 'FAIL'),
 UNION ALL
 SELECT 'failures', 'all', count(*), count(*) FILTER (WHERE status = 'FAIL'),
        count(*) FILTER (WHERE status = 'FAIL') > 5 FROM recent"""
+
+
+def snapshot_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot table and run date: records added, removed and changed since the
+    run date before, to notice a load that lost or doubled its source."""
+    parts = [compare_snapshots(T.read_table(spark, folder, name), name) for name in T.SNAPSHOT_TABLES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _comparison_sql(name: str, columns: str) -> str:
+    changed = " OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in columns.split())
+    return f"""SELECT '{name}' AS table_name, day AS run_date, any_value(p) AS previous_date, count(n_id) AS records,
+       count(o_id) AS previous_records, count(*) FILTER (WHERE o_id IS NULL) AS added,
+       count(*) FILTER (WHERE n_id IS NULL) AS removed,
+       count(*) FILTER (WHERE n_id IS NOT NULL AND o_id IS NOT NULL AND differs) AS changed,
+       100.0::DOUBLE * abs(count(n_id) - count(o_id)) / count(o_id) AS difference_percentage,
+       CASE WHEN 100.0::DOUBLE * abs(count(n_id) - count(o_id)) / count(o_id) > 75 THEN 'WARNING' ELSE 'PASS' END AS status
+FROM (
+  WITH t AS (SELECT DISTINCT * FROM {name}),
+  d AS (SELECT run_date AS day, lag(run_date) OVER (ORDER BY run_date) AS p FROM (SELECT DISTINCT run_date FROM t)),
+  n AS (SELECT t.*, day, p FROM t JOIN d ON d.day = t.run_date WHERE p IS NOT NULL),
+  o AS (SELECT t.*, day, p FROM t JOIN d ON d.p = t.run_date)
+  SELECT coalesce(n.day, o.day) AS day, coalesce(n.p, o.p) AS p, n.id AS n_id, o.id AS o_id, ({changed}) AS differs
+  FROM n FULL JOIN o ON n.id = o.id AND n.day = o.day)
+GROUP BY day"""
+
+
+SNAPSHOT_COMPARISON_SQL = " UNION ALL ".join(_comparison_sql(name, columns) for name, columns in {
+    "post_snapshots": "title selftext score num_comments created_utc subreddit author url",
+    "repo_snapshots": "name full_name description stars forks watchers language created_at updated_at size_kb open_issues topics",
+    "coin_snapshots": "symbol name current_price market_cap market_cap_rank volume_24h price_change_24h price_change_7d last_updated",
+}.items())
+
+
+def coin_rank_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl of the coin market: coins listed on two adjacent pages, and how far
+    their rank moved between the requests."""
+    return rank_drift(T.read_table(spark, folder, "market_crawls"))
