@@ -28,11 +28,6 @@ def score_posts(posts: DataFrame, lexicon: DataFrame | Lexicon, out: str = "sent
     return with_sentiment(posts, lexicon, out=out)
 
 
-def enrich_posts(posts: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
-    """Posts with ``ai_related`` and ``sentiment_score``."""
-    return score_posts(flag_posts(posts), lexicon)
-
-
 def ts(value: dt.datetime | str) -> Column:
     """A zone-less timestamp literal."""
     if isinstance(value, str):
@@ -77,13 +72,6 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
-def earliest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order_cols)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
-
-
 def normalize_timestamps(df: DataFrame, epoch_cols: Sequence[str] = (), iso_cols: Sequence[str] = ()) -> DataFrame:
     """Epoch seconds (possibly fractional) and ISO-8601 text to zone-less UTC
     timestamps; text that is not a timestamp becomes NULL."""
