@@ -192,13 +192,19 @@ def _aggregates(df: DataFrame, suite: Suite, as_of: dt.datetime) -> tuple[list[C
     return aggs, {"null_cols": null_cols, "fresh": fresh, "broken": broken}
 
 
+def table_exists(name: str, exists: bool) -> tuple:
+    if exists:
+        return ("table_exists", PASS, f"table {name} exists", 1.0, 1.0)
+    return ("table_exists", FAIL, f"table {name} does not exist", 0.0, 1.0)
+
+
 def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = True) -> list[tuple]:
     """Run a suite's checks over ``df`` in one aggregate; result tuples in
     ``RESULT_SCHEMA`` order."""
     out: list[tuple] = []
+    out.append(table_exists(suite.table_name, exists))
     if not exists:
-        return [("table_exists", FAIL, f"table {suite.table_name} does not exist", 0.0, 1.0)]
-    out.append(("table_exists", PASS, f"table {suite.table_name} exists", 1.0, 1.0))
+        return out
     aggs, meta = _aggregates(df, suite, as_of)
     row = df.agg(*aggs).collect()[0]
     rows = row["rows"]
@@ -246,12 +252,26 @@ def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = Tru
     return out
 
 
-def _sql_value(spark: SparkSession, df: DataFrame, suite: Suite, sql_text: str):
-    df.createOrReplaceTempView(suite.table_name)
+def _first_value(spark: SparkSession, sql_text: str):
     first = spark.sql(sql_text).limit(1).collect()
     return first[0][0] if first else None
 
 
+def _sql_value(spark: SparkSession, df: DataFrame, suite: Suite, sql_text: str):
+    df.createOrReplaceTempView(suite.table_name)
+    return _first_value(spark, sql_text)
+
+
+def sql_check(spark: SparkSession, name: str, sql_text: str) -> tuple:
+    """A user's check, a query of one value over registered views. One that cannot
+    be evaluated gives a warning without a metric."""
+    name = f"sql_check_{name}"
+    try:
+        return _rule_result(name, "sql", _first_value(spark, sql_text))
+    except Exception as err:
+        return (name, WARNING, f"check failed: {err}", None, 1.0)
+
+
 def _rule_result(name: str, kind: str, value) -> tuple:
     if kind == "business":
         passed = value is True

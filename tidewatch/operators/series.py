@@ -359,3 +359,41 @@ def series_trend(df: DataFrame, by: Sequence[str], order_col: str, y: Column, di
     )
     agg = agg.withColumn("slope", F.when(F.col("days") >= min_points, F.col("slope")))
     return agg.withColumn("trend", trend_label(F.col("slope"), digits, "Increasing", "Decreasing"))
+
+
+# -- which source leads -------------------------------------------------------
+
+LEAD_PAIRS = (
+    ("posts_repos", COUNT_COLS[0], COUNT_COLS[1]),
+    ("posts_coins", COUNT_COLS[0], COUNT_COLS[2]),
+    ("repos_coins", COUNT_COLS[1], COUNT_COLS[2]),
+)
+
+
+def lead_lag(daily: DataFrame, most: int = 14, min_points: int = 3) -> DataFrame:
+    """Pearson's r of each pair of daily counts, the second taken ``lag`` calendar
+    days after the first, for every lag from ``-most`` to ``most``.
+
+    Each date hands its first count to its own day and its second to the day
+    ``lag`` earlier, so that one grouping brings the two together and ``daily`` is
+    computed once. ``best`` marks a pair's greatest r; the smallest shift wins a
+    tie, then the one in which the first source leads.
+    """
+    lags = F.explode(F.sequence(F.lit(-most), F.lit(most))).alias("lag")
+    pairs = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("pair"), F.col(x).alias("first"), F.col(y).alias("second")) for name, x, y in LEAD_PAIRS)))
+    counts = daily.select("analysis_date", pairs.alias("p")).select("analysis_date", "p.*").select("*", lags)
+    none = F.lit(None).cast("int")
+    ends = F.explode(F.array(
+        F.struct(F.col("analysis_date").alias("day"), F.col("first").alias("x"), none.alias("y")),
+        F.struct(F.date_sub("analysis_date", F.col("lag")).alias("day"), none.alias("x"), F.col("second").alias("y"))))
+    met = counts.select("pair", "lag", ends.alias("e")).groupBy("pair", "lag", "e.day").agg(
+        F.max("e.x").alias("x"), F.max("e.y").alias("y")).where("x is not null and y is not null")
+    found = met.groupBy("pair", "lag").agg(F.count(F.lit(1)).alias("days"), pearson("x", "y", min_points).alias("r"))
+
+    names = F.explode(F.array(*(F.lit(name) for name, *_ in LEAD_PAIRS))).alias("pair")
+    every = daily.sparkSession.range(1).select(names).select("pair", lags)
+    order = Window.partitionBy("pair").orderBy(F.round("r", 6).desc_nulls_last(), F.abs("lag"), F.col("lag").desc())
+    best = F.col("r").isNotNull() & (F.row_number().over(order) == 1)
+    return every.join(found, ["pair", "lag"], "left").select(
+        "pair", "lag", F.coalesce("days", F.lit(0).cast("long")).alias("days"), "r", best.alias("best"))

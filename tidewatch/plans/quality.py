@@ -20,21 +20,34 @@ from tidewatch.sources import tables as T
 from tidewatch.sources import warehouse as W
 
 
+def opened(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``load`` opens, or None if it is not there."""
+    try:
+        return load()
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def new_log(spark: SparkSession) -> str:
+    return f"{work_dir(spark, 'quality')}/data_quality_metrics"
+
+
+def save_results(spark: SparkSession, results: list[tuple], table_name: str, as_of: dt.datetime, log: str) -> None:
+    """Append a table's check results to the quality log."""
+    rows = Q.log_rows(spark, results, table_name, as_of)
+    W.append_rows(rows.withColumn("check_date", F.to_date("check_timestamp")), log, "check_date")
+
+
 def run_suite(spark: SparkSession, load: Callable[[], DataFrame], suite: Q.Suite, as_of: dt.datetime,
               log_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Evaluate a suite over the table that ``load`` opens, append its results to
     the quality log, then (with ``enforce``) raise :class:`QualityGateError` if any
     check failed. A table that is not there is a FAIL, saved like any other."""
-    try:
-        df = load()
-    except AnalysisException as err:
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        df = None
+    df = opened(load)
     results = Q.evaluate(df, suite, as_of, exists=df is not None)
-    log = log_dir or f"{work_dir(spark, 'quality')}/data_quality_metrics"
-    W.append_rows(Q.log_rows(spark, results, suite.table_name, as_of)
-                  .withColumn("check_date", F.to_date("check_timestamp")), log, "check_date")
+    save_results(spark, results, suite.table_name, as_of, log_dir or new_log(spark))
     if enforce:
         Q.enforce(results)
     return Q.results_frame(spark, results)
@@ -102,3 +115,46 @@ PRICE_CHANGE_RANGE_CHECK_SQL = """SELECT 'statistical_price_change_range' AS che
        CASE WHEN count(*) FILTER (WHERE price_change_24h < -100 OR price_change_24h > 1000) = 0
             THEN 'PASS' ELSE 'WARNING' END AS status
 FROM coin_snapshots"""
+
+
+# Warehouse names of the snapshot tables; any other table goes by its own name.
+WAREHOUSE_NAMES = {"reddit_posts": T.POSTS, "github_repos": T.REPOS, "crypto_data": T.COINS}
+# Checks by table and name, as a user writes them. Two of them cannot succeed: no
+# table has news, and repositories have no licence column.
+USER_CHECKS = {
+    "reddit_posts": {
+        "authors": "SELECT count(DISTINCT author) FROM reddit_posts",
+        "titled": "SELECT count_if(title IS NULL) = 0 FROM reddit_posts",
+    },
+    "github_repos": {
+        "licensed": "SELECT count(licence) FROM github_repos",
+        "rust": "SELECT count_if(language = 'Rust') FROM github_repos",
+    },
+    "crypto_data": {"early_price": "SELECT max(current_price) FROM crypto_data WHERE run_date < DATE'2000-01-01'"},
+    "news_articles": {"items": "SELECT count(*) FROM news_articles"},
+}
+
+
+def user_check_run(spark: SparkSession, folder: str, checks: dict[str, dict[str, str]] = USER_CHECKS,
+                   as_of: dt.datetime = C.RUN_AS_OF, log_dir: str | None = None) -> DataFrame:
+    """Run a user's SQL checks over several tables and log every result.
+
+    ``checks`` maps a table to its checks, each a query of one value over the
+    listed tables by name. A missing table fails and skips its checks; a broken
+    check is a warning with the error in its message. Neither stops the others.
+    The tables stay registered as temporary views.
+    """
+    log = log_dir or new_log(spark)
+    tables = {name: opened(lambda: T.read_table(spark, folder, WAREHOUSE_NAMES.get(name, name))) for name in checks}
+    for name, df in tables.items():
+        if df is not None:
+            df.createOrReplaceTempView(name)
+    done = []
+    for name, df in tables.items():
+        results = [Q.table_exists(name, df is not None)]
+        if df is not None:
+            results += [Q.sql_check(spark, check, text) for check, text in checks[name].items()]
+        save_results(spark, results, name, as_of, log)
+        done += [(name, *result) for result in results]
+    return spark.createDataFrame(
+        done, "table_name string, check_name string, status string, message string, metric_value double, threshold double")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions.sentiment import mean_score, with_sentiment
 from tidewatch.operators import series as S
 from tidewatch.operators.enrich import day
+from tidewatch.operators.forecast import forecast_counts
+from tidewatch.operators.terms import rising_terms
 from tidewatch.plans import common as C
 from tidewatch.plans.common import FLAGGED_COINS_CTE, FLAGGED_REPOS_CTE, SCORED_POSTS_CTE
 from tidewatch.session import work_dir
@@ -117,13 +119,16 @@ def daily_insights_report(spark: SparkSession, folder: str, as_of: dt.datetime =
     return out
 
 
+def daily_ai_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date of any source, the AI-related records of each. Sentiment stays NULL."""
+    posts = C.posts(spark, folder, sentiment=False).withColumn("sentiment_score", F.lit(None).cast("double"))
+    return S.daily_counts(posts, C.repos(spark, folder), C.coins(spark, folder))
+
+
 def correlation_analysis_report(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS_OF,
                                 report_dir: str | None = None) -> DataFrame:
     """Thirty-day correlations, trends and insight labels of the daily counts; saved as text."""
-    posts = C.posts(spark, folder, sentiment=False)
-    summary = S.daily_counts(posts.withColumn("sentiment_score", F.lit(None).cast("double")),
-                             C.repos(spark, folder), C.coins(spark, folder))
-    out = W.settled(S.correlation_analysis(summary, as_of))
+    out = W.settled(S.correlation_analysis(daily_ai_counts(spark, folder), as_of))
     W.write_report(out, report_dir or f"{work_dir(spark, 'reports')}/correlation_analysis")
     return out
 
@@ -302,3 +307,64 @@ def analysis_run(spark: SparkSession, folder: str, as_of: dt.datetime = C.RUN_AS
     if failed:
         raise failed[0]
     return spark.createDataFrame(done, "analysis string, measure string, value double, status string, insights array<string>")
+
+
+def hype_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether discussion runs ahead of development and the coin market: correlations
+    of the daily AI counts at leads and lags of up to two weeks."""
+    return S.lead_lag(daily_ai_counts(spark, folder))
+
+
+HYPE_LEAD_LAG_SQL = f"""WITH {C.FLAGGED_POSTS_CTE}, {FLAGGED_REPOS_CTE}, {FLAGGED_COINS_CTE},
+flags AS (
+  SELECT run_date AS d, ai_related::INT AS p, 0 AS g, 0 AS c FROM flagged_posts
+  UNION ALL SELECT run_date, 0, ai_related::INT, 0 FROM flagged_repos
+  UNION ALL SELECT run_date, 0, 0, ai_related::INT FROM flagged_coins),
+daily AS (SELECT d, sum(p) AS p, sum(g) AS g, sum(c) AS c FROM flags GROUP BY d),
+pairs AS (
+  SELECT 'posts_repos' AS pair, a.d AS x_day, b.d AS y_day, a.p AS x, b.g AS y FROM daily a, daily b
+  UNION ALL SELECT 'posts_coins', a.d, b.d, a.p, b.c FROM daily a, daily b
+  UNION ALL SELECT 'repos_coins', a.d, b.d, a.g, b.c FROM daily a, daily b),
+grid AS (SELECT pair, lag::INT AS lag FROM (VALUES ('posts_repos'), ('posts_coins'), ('repos_coins')) v(pair), range(-14, 15) r(lag)),
+found AS (
+  SELECT grid.pair, grid.lag, count(x) AS days,
+         CASE WHEN count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS r
+  FROM grid LEFT JOIN pairs ON pairs.pair = grid.pair AND y_day - x_day = grid.lag
+  GROUP BY ALL)
+SELECT pair, lag, days, r,
+       r IS NOT NULL AND row_number() OVER (PARTITION BY pair ORDER BY round(r, 6) DESC NULLS LAST, abs(lag), lag DESC) = 1 AS best
+FROM found"""
+
+
+def rising_terms_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """What AI posts newly talk about: per week, the twenty title terms whose share
+    of posts grew most over the week before."""
+    return rising_terms(C.posts(spark, folder, sentiment=False)).select(
+        "week", "position", "term", "posts", "share", "previous_share", "growth")
+
+
+RISING_TERMS_WEEKLY_SQL = f"""WITH {C.FLAGGED_POSTS_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_date, title NULLS FIRST, ai_related) AS n
+  FROM flagged_posts WHERE run_date IS NOT NULL),
+counted AS (SELECT row_number() OVER () AS post, date_trunc('week', run_date)::DATE AS week, title FROM numbered WHERE n = 1 AND ai_related),
+totals AS (SELECT week, count(*) AS total FROM counted GROUP BY week),
+words AS (SELECT DISTINCT post, week, unnest(regexp_extract_all(lower(title), '[\\p{{L}}\\p{{Nd}}'']+')) AS term FROM counted),
+terms AS (SELECT week, term, count(*) AS posts FROM words WHERE length(term) >= 3 GROUP BY week, term),
+shares AS (
+  SELECT t.week, t.term, t.posts, t.posts / w.total AS share, coalesce(p.posts, 0) / b.total AS previous_share
+  FROM terms t JOIN totals w ON w.week = t.week JOIN totals b ON b.week = t.week - 7
+  LEFT JOIN terms p ON p.week = t.week - 7 AND p.term = t.term)
+SELECT week, (row_number() OVER (PARTITION BY week ORDER BY round(share - previous_share, 9) DESC, term))::INT AS position,
+       term, posts, share, previous_share, share - previous_share AS growth
+FROM shares WHERE share > previous_share
+QUALIFY position <= 20"""
+
+
+def ai_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's daily number of AI-related records in the coming week, with the
+    error that the chosen method had on the last two weeks."""
+    names = dict(zip(("posts", "repos", "coins"), S.COUNT_COLS))
+    by_source = F.explode(F.array(*(F.struct(F.lit(source).alias("source"), F.col(c).alias("n")) for source, c in names.items())))
+    counts = daily_ai_counts(spark, folder).select(F.col("analysis_date").alias("day"), by_source.alias("s"))
+    return forecast_counts(counts.select("s.source", "day", "s.n"))
