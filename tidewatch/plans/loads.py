@@ -10,6 +10,8 @@ each row's own text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,17 @@ def ensure_table(spark: SparkSession, folder: str, warehouse: str, source: str,
 
 
 def load_pages(spark: SparkSession, pages: DataFrame, source: str, path: str, lexicon: Lexicon | DataFrame | None,
-               quarantine_dir: str) -> None:
-    """Parse landed pages, quarantine rejects and upsert the accepted records."""
+               quarantine_dir: str, before_merge: Callable[[DataFrame], None] | None = None) -> None:
+    """Parse landed pages, quarantine rejects and upsert the accepted records.
+    ``before_merge`` sees those records while the table is still as it was."""
     fmt = P.FORMATS[source]
     # Bodies are parsed once for both the quarantine and the upsert.
     checked = P.check_pages(P.distinct_pages(pages), fmt).persist()
     try:
         good, rejects = P.parse_checked(checked, fmt)
         W.append_new_rows(spark, rejects, quarantine_dir)
+        if before_merge:
+            before_merge(good)
         SN.upsert(spark, path, records_batch(good, source, lexicon), SPECS[source])
     finally:
         checked.unpersist()

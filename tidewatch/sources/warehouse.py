@@ -37,7 +37,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 
@@ -82,7 +83,7 @@ def _apply_staged(spark: SparkSession, table: str, staged: str, partition_col: s
     if partition_col:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
     writer.parquet(table)
-    _touch(spark, staged + APPLIED)
+    touch(spark, staged + APPLIED)
 
 
 def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
@@ -108,7 +109,7 @@ def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, parti
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(staged)
-    _touch(spark, staged + STAGED)
+    touch(spark, staged + STAGED)
     _apply_staged(spark, table, staged, partition_col)
     _delete_own(spark, staged)
 
