@@ -103,14 +103,14 @@ def test_an_upsert_that_stops_anywhere_loses_nothing(spark, scratch, monkeypatch
             file.unlink()
         broken()
 
-    touch = W._touch
+    touch = W.touch
     with monkeypatch.context() as m:
         if stop == "staging":
-            m.setattr(W, "_touch", broken)
+            m.setattr(W, "touch", broken)
         elif stop == "replacing":
             m.setattr(W, "_apply_staged", broken)
         elif stop == "marking":
-            m.setattr(W, "_touch", lambda spark, path: broken() if path.endswith(W.APPLIED) else touch(spark, path))
+            m.setattr(W, "touch", lambda spark, path: broken() if path.endswith(W.APPLIED) else touch(spark, path))
         else:
             m.setattr(W, "_delete_own", half if stop == "half deleted" else broken)
         with pytest.raises(InterruptedError):
