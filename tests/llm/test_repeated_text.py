@@ -3,6 +3,7 @@ from collections import Counter
 
 from corpus_rows import documents, found, prose
 
+from tidewatch.llm import repeated_text
 from tidewatch.llm.repeated_text import LENGTH, drop_repeats
 from tidewatch.llm.suffix_array import repeated_starts, suffix_array
 
@@ -49,3 +50,20 @@ def test_only_repeated_passages_go(spark):
     assert done.columns == docs.columns
     assert [r.text for _, r in sorted(found(done).items())] == expected(texts)
     assert drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_suffix_array_takes_a_crowd(spark, monkeypatch):
+    shared = prose(1, 60)
+    texts = [prose(i, 40) + shared + prose(100 + i, 40) for i in range(30)]
+    texts += [prose(i % 3, 40)[-9:] + shared + prose(100 + i % 4, 40)[:12] for i in range(24)]
+    sizes = []
+
+    def sort(shards):
+        sizes.extend(r["count"] for r in shards.groupBy("shard").count().collect())
+        return in_shards(shards)
+
+    in_shards = repeated_text._repeats_in_shards
+    monkeypatch.setattr(repeated_text, "_repeats_in_shards", sort)
+    monkeypatch.setattr(repeated_text, "_CROWD", 5, raising=False)
+    assert [r.text for _, r in sorted(found(drop_repeats(documents(spark, texts))).items())] == expected(texts)
+    assert 1 < max(sizes) <= 5

@@ -10,8 +10,9 @@ strings are first brought together:
    anchor can repeat, and equal passages repeat as a whole.
 2. What is left are the edges of repeats, where passages with one anchor differ.
    They are cut by distance from the anchor into shards whose strings all share a
-   long core. Induced sorting gives the suffix array of each shard, and permuted
-   common prefixes show the strings that repeat.
+   long core. Shards with very many rows are cut again with longer cores, so no
+   suffix array outgrows a task. Induced sorting gives the suffix array of each
+   shard, and permuted common prefixes show the strings that repeat.
 
 Matches never cross texts. Null and empty texts have nothing to remove. Rows that
 share id and text repeat each other. Extra columns are kept by ``drop_repeats``.
@@ -38,6 +39,8 @@ ANCHOR = 32
 STRIDE = 32
 #: Strings of a text are compared in stretches of so many at most.
 _STRETCH = 1 << 20
+#: Shards with more rows are cut again.
+_CROWD = 1 << 12
 #: Small shards are sorted together until their texts have so many bytes.
 _TOGETHER = 1 << 14
 
@@ -138,6 +141,51 @@ def _shard_rows(edges: DataFrame) -> DataFrame:
     return edges.mapInArrow(cut, "shard long, id long, version long, start long, head binary, tail binary")
 
 
+def _cut_again(shards: DataFrame, width: int) -> DataFrame:
+    """Cut rows so that the strings of a shard lie at ``width`` neighbouring
+    distances from the anchor. All bytes that they then share name the new shard."""
+    block = F.expr(f"explode(sequence(int(({STRIDE - 1} - length(tail)) div {width}), int(length(head) div {width})))")
+    # a string with k bytes before the core has STRIDE - 1 - k bytes after it
+    most = f"least(length(head), block * {width} + {width - 1})"
+    fewest = f"greatest({STRIDE - 1} - length(tail), block * {width})"
+    shared = f"substring(head, length(head) - block * {width} + 1, block * {width}), substring(tail, 1, {STRIDE} - (block + 1) * {width})"
+    return shards.withColumn("block", block).selectExpr(
+        f"xxhash64(shard, block, {shared}) shard",
+        "id",
+        "version",
+        f"start + length(head) - {most} start",
+        f"substring(head, length(head) - {most} + 1, {most}) head",
+        f"substring(tail, 1, {STRIDE - 1} - {fewest}) tail",
+    )
+
+
+def _shared_shards(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of shards that have several, but no more than ``_CROWD``, and
+    repeated stretches (id, version, start, strings) of those that had more.
+
+    In a crowded shard, rows with equal bytes repeat as a whole. One of each goes
+    on and is cut to half the width, at last to single strings.
+    """
+    text, width = ["shard", "head", "tail"], STRIDE
+    few = whole = shards.where("false")
+    while True:
+        sizes = saved(shards.groupBy("shard").count().where("count > 1"), "shared-shards")
+        crowds = sizes.where(F.col("count") > _CROWD).select("shard")
+        if crowds.isEmpty():
+            few = few.unionByName(shards.join(sizes, "shard", "left_semi"))
+            break
+        crowds = F.broadcast(crowds)
+        few = few.unionByName(shards.join(crowds, "shard", "left_anti").join(sizes, "shard", "left_semi"))
+        crowded = shards.join(crowds, "shard", "left_semi")
+        texts = saved(crowded.groupBy(*text).agg(F.count("*").alias("times"), F.min(F.struct("id", "version", "start")).alias("one")), "crowded-texts")
+        whole = whole.unionByName(crowded.join(texts.where("times > 1").select(text), text, "left_semi"))
+        if width == 1:
+            break
+        width //= 2
+        shards = saved(_cut_again(texts.select(*text, "one.*"), width), "narrower-shards")
+    return few, whole.selectExpr("id", "version", "start", f"length(head) + length(tail) + {2 - STRIDE} strings")
+
+
 def _repeats_in_shards(shards: DataFrame) -> DataFrame:
     """Repeated stretches (id, version, start, strings) within rows sorted by shard.
 
@@ -189,10 +237,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     edges = contents.join(mixed, "anchor").select("one.*").groupBy("id", "version")
     edges = saved(edges.agg(F.collect_list(F.struct("start", "strings", "place")).alias("parts")), "edges")
     shards = saved(_shard_rows(_rows(docs).dropDuplicates(["id", "version"]).join(edges, ["id", "version"])), "shards")
-    shared = saved(shards.groupBy("shard").count().where("count > 1").select("shard"), "shared-shards")
+    few, equal = _shared_shards(shards)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_shards = shards.join(shared, "shard").repartition(parts, "shard").sortWithinPartitions("shard")
-    return whole.select("id", "version", "start", "strings").unionByName(_repeats_in_shards(sorted_shards))
+    sorted_shards = few.repartition(parts, "shard").sortWithinPartitions("shard")
+    return whole.select("id", "version", "start", "strings").unionByName(equal).unionByName(_repeats_in_shards(sorted_shards))
 
 
 def _covered(docs: DataFrame) -> DataFrame:
