@@ -3,9 +3,10 @@
 Some strings give themselves away: assigned passwords and tokens, cloud access
 keys, long hex numbers. Others are weak evidence: an account name, an opaque
 string, the address of a service. Those are reported only where the parts that
-complete them stand close by in the same scope, a stretch of text without an
-empty line. Parts are joined by position, nearest first, so a text with many
-parts takes no more than a search for each.
+complete them stand in the same scope, a stretch of text without an empty line,
+however long: a private key can part an account from the rest of its credential.
+Parts are looked up by position, so a text with many parts takes no more than a
+search for each.
 
 Null and empty texts have no secrets. Repeated rows get equal results; extra
 columns are ignored.
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.staging import table
 
-#: Most characters between parts of one credential.
-REACH = 200
 #: Kinds in the order of spans that start together. The first three stand alone.
 KINDS = ("assign", "access", "hex", "account", "opaque", "endpoint")
 
@@ -62,11 +61,10 @@ def plain_secrets(text: str) -> list[Span]:
     return found + [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
-def _near(span: Span, scope: tuple[int, int], others: list[Span]) -> bool:
-    """Whether one of ``others``, sorted, lies in the scope within reach."""
-    i = bisect_left(others, span)
-    before, after = others[i - 1 : i] if i else [], others[i : i + 1]
-    return any(scope[0] <= o.start and o.end <= scope[1] and max(o.start - span.end, span.start - o.end) <= REACH for o in before + after)
+def _within(scope: tuple[int, int], others: list[Span]) -> bool:
+    """Whether one of ``others``, sorted, lies in the scope."""
+    i = bisect_left(others, Span(scope[0], 0, 0))
+    return i < len(others) and others[i].end <= scope[1]
 
 
 def linked_parts(text: str, plain: list[Span]) -> list[Span]:
@@ -87,7 +85,7 @@ def linked_parts(text: str, plain: list[Span]) -> list[Span]:
 
     def complete(span: Span, *needed: list[Span]) -> bool:
         i = bisect_left(ends, span.start + 1)
-        return all(_near(span, (ends[i - 1], ends[min(i, len(ends) - 1)]), others) for others in needed)
+        return all(_within((ends[i - 1], ends[min(i, len(ends) - 1)]), others) for others in needed)
 
     found = [s for s in accounts if complete(s, secrets)] + [s for s in opaque if complete(s, identifiers)]
     endpoints = (Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text))
