@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.licenses import PHRASES, TEMPLATES
+from tidewatch.llm.licenses import NOTICES, PHRASES, TEXTS
 from tidewatch.llm.staging import table
 from tidewatch.llm.words import plain_words
 
-#: Score of a text that has a licence's whole wording, and of one that only names it.
-FULL, NAMED = 1.0, 0.5
+#: Score of a text that has a licence's whole wording, of one with a notice that
+#: grants the licence, and of one that only names it.
+FULL, NOTICE, NAMED = 1.0, 0.75, 0.5
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def places(joined: bytes, phrase: bytes) -> Iterator[int]:
         at = joined.find(b" " + phrase + b" ", at + 1)
 
 
-def scan_text(text: str | None, automata: list[tuple[str, Automaton]]) -> tuple:
+def scan_text(text: str | None, automata: list[tuple[str, float, Automaton]]) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score)"""
     words = plain_words(text)
     joined = b" " + b" ".join(words) + b" "
@@ -114,10 +115,10 @@ def scan_text(text: str | None, automata: list[tuple[str, Automaton]]) -> tuple:
         starts += found
         if found:
             named.add(label)
-    full = {label for label, a in automata if any(a.accepts(words, at) for at in places(joined, a.opening))}
-    score = FULL if full else NAMED if named else 0.0
+    matched = [(label, score) for label, score, a in automata if any(a.accepts(words, at) for at in places(joined, a.opening))]
+    score = max((score for _, score in matched), default=NAMED if named else 0.0)
     ends = (min(starts), max(starts)) if starts else (None, None)
-    return len(words), len(starts), *ends, ",".join(sorted(named)), ",".join(sorted(named | full)), score
+    return len(words), len(starts), *ends, ",".join(sorted(named)), ",".join(sorted(named.union(label for label, _ in matched))), score
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     names = [part.split()[0] for part in schema.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = [(label, compile_template(t)) for label, templates in TEMPLATES.items() for t in templates]
+        kinds = ((NOTICE, NOTICES), (FULL, TEXTS))
+        automata = [(label, score, compile_template(t)) for score, known in kinds for label, templates in known.items() for t in templates]
         for batch in batches:
             rows = [scan_text(text.as_py(), automata) for text in batch.column("text")]
             found = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
