@@ -2,7 +2,7 @@ import re
 
 from corpus_rows import documents, found
 
-from tidewatch.llm.line_dedup import drop_repeated_lines
+from tidewatch.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 SHARED = "this line stands in many texts"
 TEXTS = [
@@ -48,3 +48,8 @@ def test_missing_and_shared_ids(spark):
     done = sorted(map(tuple, drop_repeated_lines(docs).collect()), key=str)
     assert done == sorted(expected(rows), key=str)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_dropped_lines_of_equal_rows_are_kept_once(spark):
+    docs = spark.createDataFrame([(1, SHARED), *[(2, f"{SHARED}\n{SHARED}")] * 6], "doc_id long, text string")
+    assert [sorted(r.dropped) for r in repeated_lines(docs).collect()] == [[0, 1]]

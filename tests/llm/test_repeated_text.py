@@ -67,3 +67,10 @@ def test_no_suffix_array_takes_a_crowd(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "_CROWD", 5, raising=False)
     assert [r.text for _, r in sorted(found(drop_repeats(documents(spark, texts))).items())] == expected(texts)
     assert 1 < max(sizes) <= 5
+
+
+def test_stretches_of_equal_rows_are_kept_once(spark):
+    docs = documents(spark, [prose(1, 90)])
+    copies = lambda n: docs.crossJoin(spark.range(n)).select(docs.columns)
+    sizes = lambda n: [len(r.found) for r in repeated_text._covered(copies(n)).collect()]
+    assert sizes(6) == sizes(2) * 3

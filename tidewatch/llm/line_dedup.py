@@ -121,7 +121,7 @@ def repeated_lines(docs: DataFrame, batches: int = BATCHES, least_chars: int = L
         later = saved(later, "repeated-lines")
         dropped = later if dropped is None else dropped.unionByName(later)
     runs.close()
-    return dropped.groupBy("doc_id", "version").agg(F.collect_list("line").alias("dropped"))
+    return dropped.groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped"))
 
 
 def _split_and_kept(docs: DataFrame, batches: int, least_chars: int) -> DataFrame:

@@ -245,7 +245,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
 def _covered(docs: DataFrame) -> DataFrame:
     """Rows (row, text, found): each whole row, with the stretches of its text."""
-    found = repeated_stretches(docs).groupBy("id", "version").agg(F.collect_list(F.struct("start", "strings")).alias("found"))
+    found = repeated_stretches(docs).groupBy("id", "version").agg(F.collect_set(F.struct("start", "strings")).alias("found"))
     version = F.xxhash64("text")
     whole = F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text")).alias("row")
     rows = docs.select(whole, "text", F.coalesce(F.col("doc_id").cast("long"), version).alias("id"), version.alias("version"))
