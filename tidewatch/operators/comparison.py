@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.digests import row_hash
 from tidewatch.sources import pages as P
 
 CRAWL_FORMAT = replace(P.COIN_FORMAT, page_cols=("crawl_id", "page"))
@@ -22,7 +23,7 @@ def compare_snapshots(df: DataFrame, name: str, max_difference: float = 75.0) ->
     its two days together.
     """
     content = [c for c in df.columns if c not in ("id", "run_date", "extracted_at")]
-    digest = F.md5(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}))
+    digest = F.struct(*(row_hash(df.schema, content, seed).alias(f"h{seed}") for seed in (0, 1)))
     rows = df.select("run_date", F.col("id").cast("string").alias("id"), digest.alias("content"))
     # one row per day, so the unpartitioned window stays small
     days = df.select("run_date").distinct()

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.session import work_dir
+
 STAGING = "_staging"
 STAGED, APPLIED = ".staged", ".applied"
 
@@ -171,6 +173,14 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str) -> None:
     append_rows(df, path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back: it is
+    computed once, and a lost executor costs nothing that came before."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """A report's few rows, computed once for all later uses."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
