@@ -74,9 +74,10 @@ def order_struct() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def stored_form(df: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Existing snapshot rows in table form: lineage unknown (NULL)."""
-    return df.select(*spec.columns, F.lit(None).cast(_ORDER_TYPE).alias(FIRST),
+def stored_form(df: DataFrame, spec: SnapshotSpec, *more: str) -> DataFrame:
+    """Existing snapshot rows in table form: lineage unknown (NULL). ``more`` names
+    further columns to keep."""
+    return df.select(*spec.columns, *more, F.lit(None).cast(_ORDER_TYPE).alias(FIRST),
                      F.lit(None).cast(_ORDER_TYPE).alias(LAST))
 
 
