@@ -11,6 +11,7 @@ from conftest import folder
 from tidewatch.plans import loads as L
 from tidewatch.sources import snapshots as SN
 from tidewatch.sources import tables as T
+from tidewatch.streaming import ingest
 from tidewatch.streaming.ingest import incremental_ingest
 
 
@@ -44,3 +45,32 @@ def test_stream_with_restart_equals_batch_load(spark, scratch):
         streamed = oracle.rows_of_spark(SN.read_snapshots(spark, path, L.SPECS[source]))
         batch = oracle.rows_of_spark(L.daily_load(spark, data, source, f"{scratch}/batch-{source}"))
         assert streamed == batch
+
+
+def test_replayed_pages_never_reach_the_merge(spark, scratch, monkeypatch):
+    pages = T.read_table(spark, folder("odd"), "coin_pages")
+    ids = sorted(r[0] for r in pages.select("page_id").distinct().collect())
+    landing, table = f"{scratch}/landing", f"{scratch}/coins"
+    os.makedirs(landing)
+    merged = []
+    writer = ingest.micro_batch_writer
+
+    def watched(*args):
+        write = writer(*args)
+        return lambda batch, n: (merged.extend(r[0] for r in batch.select("page_id").collect()), write(batch, n))
+
+    monkeypatch.setattr(ingest, "micro_batch_writer", watched)
+    run = dict(source="coins", table=table, checkpoint=f"{scratch}/checkpoint", quarantine_dir=f"{scratch}/quarantine", max_files_per_trigger=1, schema=pages.schema)
+    half = ids[: len(ids) // 2]
+    _land(spark, pages, landing, "a", F.col("page_id").isin(half))
+    _land(spark, pages, landing, "b", F.col("page_id").isin(half[:3] + ids[len(half):]))
+    incremental_ingest(spark, landing, **run)
+    assert sorted(merged) == ids
+    before = oracle.rows_of_spark(spark.read.parquet(table).drop("run_date"))
+    _land(spark, pages, landing, "c", F.col("page_id").isin(ids))
+    incremental_ingest(spark, landing, **run)  # a restart, and every page once more
+    assert sorted(merged) == ids
+    # a stream that has forgotten the pages merges them again, to no effect
+    incremental_ingest(spark, landing, **run | {"checkpoint": f"{scratch}/other"})
+    assert len(merged) > len(ids)
+    assert oracle.rows_of_spark(spark.read.parquet(table).drop("run_date")) == before

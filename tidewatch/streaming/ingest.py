@@ -7,6 +7,11 @@ snapshot table. The upsert merges by landing order (see
 :mod:`tidewatch.sources.snapshots`), so a micro-batch that is retried after a
 failure, pages that land late, and any split into micro-batches leave the same
 table as one batch load of everything.
+
+Pages that were landed before are dropped ahead of the merge. The stream keeps the
+ids of all pages that arrived within ``REMEMBER`` in its checkpoint. Time counts
+from a page's arrival here, so a page is never too late, however old it is. A page
+replayed after that time is merged again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.functions.sentiment import Lexicon
 from tidewatch.plans import loads as L
@@ -21,6 +27,9 @@ from tidewatch.sources import pages as P
 from tidewatch.sources import snapshots as SN
 from tidewatch.sources import warehouse as W
 
+#: How long after its arrival a page is recognised when it lands again.
+REMEMBER = "30 days"
+
 
 def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None,
                    file_glob: str | None = None) -> DataFrame:
@@ -33,14 +42,21 @@ def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trig
     return reader.parquet(landing)
 
 
+def first_landings(stream: DataFrame, remember: str = REMEMBER) -> DataFrame:
+    """The pages of a landing stream without those that landed before."""
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+    return arrived.dropDuplicatesWithinWatermark(["page_id"]).drop("_arrived")
+
+
 def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_dir: str,
                        lexicon: Lexicon | DataFrame | None):
-    """The foreachBatch function: quarantine rejects, then upsert accepted records."""
+    """The foreachBatch function: quarantine rejects, then upsert accepted records.
+    A batch holds each page once."""
     spec = SN.POSTS if source == "posts" else SN.REPOS if source == "repos" else SN.COINS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fmt = P.FORMATS[source]
-        checked = P.check_pages(P.distinct_pages(batch), fmt).persist()  # bodies parsed once per micro-batch
+        checked = P.check_pages(batch, fmt).persist()  # bodies parsed once per micro-batch
         try:
             good, rejects = P.parse_checked(checked, fmt)
             # Keyed by batch id: a retried micro-batch whose rejects were already
@@ -60,20 +76,21 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
 def incremental_ingest(spark: SparkSession, landing: str, source: str, table: str, checkpoint: str,
                        quarantine_dir: str, lexicon: Lexicon | DataFrame | None = None,
                        max_files_per_trigger: int | None = 1000, file_glob: str | None = None,
-                       schema=None) -> None:
+                       schema=None, remember: str = REMEMBER) -> None:
     """Process every landed file not yet recorded in ``checkpoint`` and stop.
 
     Micro-batches hold at most ``max_files_per_trigger`` files, so a large
     backlog is merged in bounded steps. Run it on a schedule (or in a loop) to
     keep the table current; stopping it at any point and starting it again
-    resumes from the checkpoint.
+    resumes from the checkpoint. Pages that landed before within ``remember`` are
+    left out.
     """
     if schema is None:
         schema = (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(
             landing).schema
     stream = landing_stream(spark, landing, schema, max_files_per_trigger, file_glob)
     query = (
-        stream.writeStream.foreachBatch(micro_batch_writer(spark, source, table, quarantine_dir, lexicon))
+        first_landings(stream, remember).writeStream.foreachBatch(micro_batch_writer(spark, source, table, quarantine_dir, lexicon))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
