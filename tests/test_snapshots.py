@@ -88,12 +88,12 @@ def test_merge_matches_model_for_any_split_and_order(spark, scratch):
             assert _table(spark, split) == want
 
 
-@pytest.mark.parametrize("stop", ["staging", "replacing", "marking", "deleting", "half deleted"])
+@pytest.mark.parametrize("stop", ["staging", "replacing", "moving away", "moving in", "marking", "deleting", "half deleted"])
 def test_an_upsert_that_stops_anywhere_loses_nothing(spark, scratch, monkeypatch, stop):
     path = f"{scratch}/t"
     old = [(k, d, "x", 1) for k in "abcdefgh" for d in (D1, D2)]
     SN.initialize(spark, spark.createDataFrame(old, "id string, run_date date, title string, score int"), path, SPEC)
-    batch = spark.createDataFrame([("a", D1, "y", 5, T0, 1, 0), ("n", D1, "new", 6, T0, 1, 1)], SCHEMA)
+    batch = spark.createDataFrame([("a", D1, "y", 5, T0, 1, 0), ("n", D1, "new", 6, T0, 1, 1), ("b", D2, "z", 7, T0, 1, 2)], SCHEMA)
 
     def broken(*args, **kwargs):
         raise InterruptedError(stop)
@@ -103,12 +103,20 @@ def test_an_upsert_that_stops_anywhere_loses_nothing(spark, scratch, monkeypatch
             file.unlink()
         broken()
 
-    touch = W.touch
+    touch, move = W.touch, W._move
+
+    def second_move(spark, source, target):
+        if (W.REPLACED in target) == (stop == "moving away") and D2.isoformat() in target:
+            broken()
+        move(spark, source, target)
+
     with monkeypatch.context() as m:
         if stop == "staging":
             m.setattr(W, "touch", broken)
         elif stop == "replacing":
             m.setattr(W, "_apply_staged", broken)
+        elif stop.startswith("moving"):
+            m.setattr(W, "_move", second_move)
         elif stop == "marking":
             m.setattr(W, "touch", lambda spark, path: broken() if path.endswith(W.APPLIED) else touch(spark, path))
         else:
@@ -116,7 +124,7 @@ def test_an_upsert_that_stops_anywhere_loses_nothing(spark, scratch, monkeypatch
         with pytest.raises(InterruptedError):
             SN.upsert(spark, path, batch, SPEC)
     SN.upsert(spark, path, batch, SPEC)  # the next run
-    changed = {("a", D1): ("a", D1, "x", 5), ("n", D1): ("n", D1, "new", 6)}
+    changed = {("a", D1): ("a", D1, "x", 5), ("n", D1): ("n", D1, "new", 6), ("b", D2): ("b", D2, "x", 7)}
     assert _table(spark, path) == sorted({**{r[:2]: r for r in old}, **changed}.values())
     assert W.repair(spark, path, "run_date") == 0
 

@@ -3,11 +3,13 @@
 Tables are Parquet folders, the large ones partitioned by their date column.
 An upsert reads only the partitions its batch touches, merges them with the
 batch, stages the merged partitions in full (in ``_staging/<table>`` next to
-the table), and only then replaces those partitions (or, for an unpartitioned
-table, the whole table). A run that dies between staging and replacement
-leaves a complete staged copy behind; the next upsert into the table
-re-applies it first, so a half-replaced table is repaired before new data is
-merged.
+the table), and only then moves them into the table, so merged rows are written
+once. The partitions they replace are moved to ``<copy>.replaced`` and stay there:
+a bad load can be undone, and nothing but a retention rule of yours deletes them.
+An unpartitioned table is small and is written anew from its staged copy. A run
+that dies between staging and replacement leaves a complete staged copy behind;
+the next upsert into the table goes on with it first, so a half-replaced table is
+repaired before new data is merged.
 
 Whether a staged copy counts is recorded beside it, never in it: ``<copy>.staged``
 appears once it is complete, and ``<copy>.applied`` before any of it is deleted.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tidewatch.session import work_dir
 
 STAGING = "_staging"
-STAGED, APPLIED = ".staged", ".applied"
+STAGED, APPLIED, REPLACED = ".staged", ".applied", ".replaced"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,11 +82,25 @@ def staging_root(table: str) -> str:
     return f"{parent}/{STAGING}/{name}"
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that doesn't exist yet."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_fs(spark, source)[1], p):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def _apply_staged(spark: SparkSession, table: str, staged: str, partition_col: str | None) -> None:
-    writer = spark.read.parquet(staged).write.mode("overwrite")
+    """Put a staged copy in place. Partitions that were moved before a stop are no
+    longer staged, so a second attempt goes on with the rest."""
     if partition_col:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-    writer.parquet(table)
+        for partition in list_dirs(spark, staged):
+            name = partition.rsplit("/", 1)[-1]
+            if path_exists(spark, f"{table}/{name}"):
+                _move(spark, f"{table}/{name}", f"{staged}{REPLACED}/{name}")
+            _move(spark, partition, f"{table}/{name}")
+    else:
+        spark.read.parquet(staged).write.mode("overwrite").parquet(table)
     touch(spark, staged + APPLIED)
 
 
@@ -102,11 +118,10 @@ def repair(spark: SparkSession, table: str, partition_col: str | None) -> int:
 def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, partition_col: str | None) -> None:
     """Replace exactly the partitions present in ``merged`` (the whole table
     when it is unpartitioned), via a staged copy. Rows are dealt out by partition
-    first, so that a partition gets few files."""
+    first, so that a partition gets few files; Spark splits large ones."""
     staged = f"{staging_root(table)}/{uuid.uuid4().hex}"
     if partition_col:
-        others = [c for c in merged.columns if c != partition_col][:1]
-        merged = merged.repartitionByRange(partition_col, *others)
+        merged = merged.hint("rebalance", partition_col)
     writer = merged.write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
