@@ -234,3 +234,20 @@ def test_correlations_of_a_billion_rows_a_day(spark):
     summary = spark.createDataFrame(days, "analysis_date date, " + ", ".join(f"{c} int" for c in S.COUNT_COLS))
     last = S.trailing_correlations(summary).orderBy("analysis_date").collect()[-1]
     assert [last[c] if last[c] is None else float(last[c]) for c in S.CORR_COLS] == [-1.0, None, None]
+
+
+def test_failing_checks_stop_no_other(spark):
+    df = spark.createDataFrame([(1, 0, AS_OF), (2, 4, AS_OF)], "id int, n int, extracted_at timestamp_ntz")
+    suite = Q.Suite(
+        "t",
+        rules=(Q.Rule("divides", "business", lambda _: F.sum(F.col("id") / F.col("n")) > 0), Q.Rule("some", "sql", lambda _: F.count("*"))),
+        ranges=(Q.Range("gone", "nowhere", 0, 1), Q.Range("kept", "n", 0, 3)),
+        distributions=(Q.Distribution("gone", "nowhere"), Q.Distribution("kept", "n", 5.0)),
+    )
+    found = {name: (status, message.startswith("check failed")) for name, status, message, _, _ in Q.evaluate(df, suite, AS_OF)}
+    assert found == {
+        "table_exists": ("PASS", False), "record_count": ("PASS", False), "null_percentage_n": ("PASS", False),
+        "data_freshness_extracted_at": ("PASS", False), "business_rule_divides": ("WARNING", True), "sql_check_some": ("PASS", False),
+        "statistical_gone": ("WARNING", True), "statistical_kept": ("WARNING", False),
+        "distribution_gone": ("WARNING", True), "distribution_kept": ("PASS", False),
+    }

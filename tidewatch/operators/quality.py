@@ -159,24 +159,16 @@ def _num(v) -> float | None:
     return None
 
 
-def _aggregates(df: DataFrame, suite: Suite, as_of: dt.datetime) -> tuple[list[Column], dict]:
-    cols = df.columns
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    null_cols = [c for c in cols if c not in suite.null_exempt]
-    for i, c in enumerate(null_cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-    fresh = [c for c in FRESHNESS_CANDIDATES if c in cols]
-    for i, c in enumerate(fresh):
-        aggs.append(F.max(F.col(c)).alias(f"f{i}"))
-    broken = {}
+def _aggregates(df: DataFrame, suite: Suite, as_of: dt.datetime) -> tuple[dict[str, list[Column]], dict]:
+    """The aggregates that each check needs, by a name for the check."""
+    null_cols = [c for c in df.columns if c not in suite.null_exempt]
+    fresh = [c for c in FRESHNESS_CANDIDATES if c in df.columns]
+    aggs = {"table": [F.count(F.lit(1)).alias("rows")]}
+    aggs["table"] += [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(null_cols)]
+    aggs["table"] += [F.max(F.col(c)).alias(f"f{i}") for i, c in enumerate(fresh)]
     for i, r in enumerate(suite.rules):
         if r.expr is not None:
-            rule = r.expr(as_of).alias(f"r{i}")
-            try:
-                df.agg(rule).schema  # resolves the rule alone, so that it cannot fail the others
-                aggs.append(rule)
-            except AnalysisException as err:
-                broken[i] = err
+            aggs[f"rule{i}"] = [r.expr(as_of).alias(f"r{i}")]
     for i, rg in enumerate(suite.ranges):
         x = F.col(rg.column).cast("double")
         outside = F.lit(False)
@@ -184,12 +176,42 @@ def _aggregates(df: DataFrame, suite: Suite, as_of: dt.datetime) -> tuple[list[C
             outside = outside | (x < rg.min_value)
         if rg.max_value is not None:
             outside = outside | (x > rg.max_value)
-        aggs += [F.count_if(x.isNotNull() & outside).alias(f"g{i}"), F.min(x).alias(f"gmin{i}"),
-                 F.max(x).alias(f"gmax{i}")]
+        aggs[f"range{i}"] = [F.count_if(x.isNotNull() & outside).alias(f"g{i}"), F.min(x).alias(f"gmin{i}"),
+                             F.max(x).alias(f"gmax{i}")]
     for i, d in enumerate(suite.distributions):
         x = F.col(d.column).cast("double")
-        aggs += [F.stddev_samp(x).alias(f"sd{i}"), F.avg(x).alias(f"mu{i}")]
-    return aggs, {"null_cols": null_cols, "fresh": fresh, "broken": broken}
+        aggs[f"distribution{i}"] = [F.stddev_samp(x).alias(f"sd{i}"), F.avg(x).alias(f"mu{i}")]
+    return aggs, {"null_cols": null_cols, "fresh": fresh}
+
+
+def _measure(df: DataFrame, aggs: dict[str, list[Column]]) -> tuple[dict, dict[str, Exception]]:
+    """All aggregates of one scan, and the errors of checks that can't be evaluated.
+
+    A check that Spark can't resolve is left out of the scan. If one fails on the
+    data, nothing of the scan is left, so each check gets one of its own.
+    """
+    broken: dict[str, Exception] = {}
+    for check, columns in aggs.items():
+        try:
+            df.agg(*columns).schema
+        except AnalysisException as err:
+            broken[check] = err
+    sound = {check: columns for check, columns in aggs.items() if check not in broken}
+    try:
+        return df.agg(*(c for columns in sound.values() for c in columns)).first().asDict(), broken
+    except Exception:
+        row = df.agg(*sound.pop("table")).first().asDict()
+    for check, columns in sound.items():
+        try:
+            row |= df.agg(*columns).first().asDict()
+        except Exception as err:
+            broken[check] = err
+    return row, broken
+
+
+def _broken(name: str, err: Exception) -> tuple:
+    """A check that can't be evaluated reports itself instead of vanishing."""
+    return (name, WARNING, f"check failed: {err}", 0.0, 1.0)
 
 
 def table_exists(name: str, exists: bool) -> tuple:
@@ -206,9 +228,8 @@ def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = Tru
     if not exists:
         return out
     aggs, meta = _aggregates(df, suite, as_of)
-    row = df.agg(*aggs).collect()[0]
+    row, broken = _measure(df, aggs)
     rows = row["rows"]
-    broken = meta["broken"]
     ok = rows >= suite.min_records and not (rows == 0 and suite.fail_on_empty)
     out.append(("record_count", PASS if ok else FAIL,
                 f"{rows} records (minimum {suite.min_records})", float(rows), float(suite.min_records)))
@@ -231,18 +252,24 @@ def evaluate(df: DataFrame, suite: Suite, as_of: dt.datetime, exists: bool = Tru
     for i, r in enumerate(suite.rules):
         prefix = "business_rule_" if r.kind == "business" else "sql_check_"
         try:
-            if i in broken:
-                raise broken[i]
+            if f"rule{i}" in broken:
+                raise broken[f"rule{i}"]
             value = row[f"r{i}"] if r.expr is not None else _sql_value(spark, df, suite, r.sql_text)
             out.append(_rule_result(prefix + r.name, r.kind, value))
-        except Exception as err:  # a broken check reports itself instead of vanishing
-            out.append((prefix + r.name, WARNING, f"check failed: {err}", 0.0, 1.0))
+        except Exception as err:
+            out.append(_broken(prefix + r.name, err))
     for i, rg in enumerate(suite.ranges):
+        if f"range{i}" in broken:
+            out.append(_broken(f"statistical_{rg.name}", broken[f"range{i}"]))
+            continue
         n = row[f"g{i}"]
         out.append((f"statistical_{rg.name}", PASS if n == 0 else WARNING,
                     f"{n} values of {rg.column} outside [{rg.min_value}, {rg.max_value}]; "
                     f"observed {row[f'gmin{i}']} .. {row[f'gmax{i}']}", float(n), 0.0))
     for i, d in enumerate(suite.distributions):
+        if f"distribution{i}" in broken:
+            out.append(_broken(f"distribution_{d.name}", broken[f"distribution{i}"]))
+            continue
         sd, mu = row[f"sd{i}"], row[f"mu{i}"]
         if not sd or not mu:
             continue
