@@ -61,3 +61,13 @@ def test_components_of_chains_and_stars(spark):
     edges = spark.createDataFrame(chain + star + [(5, 5), (None, 3), (140, 100), (7, 200)], "a long, b long")
     rows = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
     assert rows == {**{i: 100 for i in range(100, 141)}, 7: 7, **{i: 7 for i in range(200, 260)}}
+
+
+def test_copies_are_removed_by_row(spark):
+    one, other, alone, last = prose(1, 80), prose(2, 80), prose(3, 80), prose(4, 80)
+    rows = [(1, one), (2, one), (2, other), (3, alone), (3, alone), (None, last), (None, last), (None, one), (None, prose(5, 80))]
+    docs = spark.createDataFrame([r + ("x", 0) for r in rows], "doc_id long, text string, place string, rows int")
+    kept = keep_first_copies(docs)
+    assert kept.columns == docs.columns
+    want = [(1, one), (2, other), (3, alone), (None, last), (None, prose(5, 80))]
+    assert sorted((r[:2] for r in kept.collect()), key=repr) == sorted(want, key=repr)

@@ -9,7 +9,9 @@ of whole fingerprints decides.
 Equal fingerprints are joined to one node first, so groups of copies cost
 nothing. Null and empty texts have fingerprint zero and link like any other.
 Documents without an id get a fingerprint, and a component if a document with an
-id is in it. Extra columns are ignored, or kept by ``keep_first_copies``.
+id is in it. Extra columns are ignored, or kept by ``keep_first_copies``, which
+decides by row: neither rows that share an id nor rows without one go or stay with
+each other.
 """
 
 from __future__ import annotations
@@ -49,14 +51,17 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, fingerprint) with the fingerprint as a signed 64-bit number."""
+    """Rows (doc_id, version, fingerprint) with the fingerprint as a signed 64-bit
+    number. ``version`` tells apart the texts of rows that share an id."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), width) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("version"), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(take, "doc_id long, fingerprint long")
+    read = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    return read.mapInArrow(take, "doc_id long, version long, fingerprint long")
 
 
 def _variants(nodes: DataFrame, bits: int, side: int) -> DataFrame:
@@ -89,23 +94,42 @@ def links(nodes: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     return pairs.where(near & ((F.col("slot") < 64) | (F.col("f0") < F.col("f1")))).select("f0", "f1")
 
 
-def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint and component_id, the smallest
-    doc_id that can be reached over links of at most ``bits`` differing bits."""
-    prints = saved(fingerprints(docs, width), "fingerprints")
+def _components(prints: DataFrame, bits: int) -> DataFrame:
+    """Rows (fingerprint, component, component_id): the smallest fingerprint and
+    the smallest doc_id that can be reached."""
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-nodes")
     reached = connected_components(links(nodes, bits), "f0", "f1").withColumnRenamed("node", "fingerprint")
     grouped = saved(nodes.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
     first = saved(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "component-first")
-    named = saved(grouped.join(first, "component").select("fingerprint", "component_id"), "fingerprint-components")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return saved(grouped.join(first, "component").select("fingerprint", "component", "component_id"), "fingerprint-components")
+
+
+def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
+    """One row per document: doc_id, fingerprint and component_id, the smallest
+    doc_id that can be reached over links of at most ``bits`` differing bits."""
+    prints = saved(fingerprints(docs, width), "fingerprints")
+    return prints.join(_components(prints, bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first_copies(docs: DataFrame, width: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of
-    their component. Rows without an id stay."""
-    later = saved(near_copies(docs, width, bits).where("doc_id != component_id").select("doc_id"), "later-copies")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """``docs``, with all columns, but one row of each component: the one with the
+    smallest id, rows without an id last. Of several texts with that id one stays,
+    and of rows that are equal in id and text too."""
+    prints = saved(fingerprints(docs, width), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version")
+    rows = prints.join(_components(prints, bits), "fingerprint").groupBy("component", place.alias("place")).agg(F.count("*").alias("rows"))
+    rows = saved(rows, "component-rows")
+    first = rows.groupBy("component").agg(F.min("place").alias("place"))
+    # joined by component and place, so a component with very many rows spreads over all tasks
+    later = saved(rows.join(first, ["component", "place"], "left_anti").select("place"), "later-copies")
+    repeated = saved(rows.where("rows > 1").join(first, ["component", "place"], "left_semi").select("place"), "repeated-rows")
+    id_ = F.col("doc_id").cast("long")
+    whole = docs.select(F.struct("*").alias("row"), F.struct(id_.isNull().alias("nameless"), id_.alias("doc_id"), F.xxhash64("text").alias("version")).alias("place"))
+    kept = whole.join(later, "place", "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "place", "left_semi").dropDuplicates(["place"])
+        kept = kept.join(repeated, "place", "left_anti").unionByName(once)
+    return kept.select("row.*")
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
