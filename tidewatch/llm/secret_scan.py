@@ -5,6 +5,8 @@ keys, long hex numbers. Others are weak evidence: an account name, an opaque
 string, the address of a service. Those are reported only where the parts that
 complete them stand in the same scope, a stretch of text without an empty line,
 however long: a private key can part an account from the rest of its credential.
+No text counts twice: a part is completed by others beside it, and a string inside
+of an account, an address or a stand-alone secret is no opaque string of its own.
 Parts are looked up by position, so a text with many parts takes no more than a
 search for each.
 
@@ -15,7 +17,7 @@ columns are ignored.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 from typing import NamedTuple
@@ -61,35 +63,41 @@ def plain_secrets(text: str) -> list[Span]:
     return found + [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
-def _within(scope: tuple[int, int], others: list[Span]) -> bool:
-    """Whether one of ``others``, sorted, lies in the scope."""
-    i = bisect_left(others, Span(scope[0], 0, 0))
-    return i < len(others) and others[i].end <= scope[1]
+class _Places:
+    """Where spans stand. None of them reaches beyond its scope."""
+
+    def __init__(self, *spans: Span):
+        self.starts, self.ends = sorted(s.start for s in spans), sorted(s.end for s in spans)
+
+    def overlap(self, span: Span) -> bool:
+        return bisect_left(self.starts, span.end) > bisect_right(self.ends, span.start)
+
+    def beside(self, span: Span, scope: tuple[int, int]) -> bool:
+        """Whether one of the spans stands in the scope without touching ``span``."""
+        after, before = bisect_left(self.starts, span.end), bisect_right(self.ends, span.start)
+        return (after < len(self.starts) and self.starts[after] < scope[1]) or (before > 0 and self.ends[before - 1] > scope[0])
 
 
 def linked_parts(text: str, plain: list[Span]) -> list[Span]:
     """Weak parts whose complements co-occur: an account with a secret, an opaque
     string with an identifier, an endpoint with both."""
     accounts = [Span(m.start(), 3, m.end()) for m in _ACCOUNT.finditer(text)] if "=" in text or ":" in text else []
-    identifiers = sorted(accounts + [s for s in plain if s.kind == 1])
+    identifiers = accounts + [s for s in plain if s.kind == 1]
     if not identifiers:
         return []
-    taken = sorted(plain)
-    opaque = []
-    for m in _OPAQUE.finditer(text):
-        i = bisect_left(taken, Span(m.end(), 0, 0))
-        if not any(s.end > m.start() for s in taken[max(i - 3, 0) : i]):
-            opaque.append(Span(m.start(), 4, m.end()))
-    secrets = sorted(opaque + [s for s in plain if s.kind != 1])
+    endpoints = [Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]
+    named, taken = _Places(*accounts), _Places(*plain, *accounts, *endpoints)
+    opaque = [s for s in (Span(m.start(), 4, m.end()) for m in _OPAQUE.finditer(text)) if not taken.overlap(s)]
+    secrets = _Places(*opaque, *(s for s in plain if s.kind == 0 or s.kind == 2 and not named.overlap(s)))
+    known = _Places(*identifiers)
     ends = [0, *(m.end() for m in _SCOPE_END.finditer(text)), len(text)]
 
-    def complete(span: Span, *needed: list[Span]) -> bool:
+    def complete(span: Span, *needed: _Places) -> bool:
         i = bisect_left(ends, span.start + 1)
-        return all(_within((ends[i - 1], ends[min(i, len(ends) - 1)]), others) for others in needed)
+        return all(others.beside(span, (ends[i - 1], ends[min(i, len(ends) - 1)])) for others in needed)
 
-    found = [s for s in accounts if complete(s, secrets)] + [s for s in opaque if complete(s, identifiers)]
-    endpoints = (Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text))
-    return found + [s for s in endpoints if complete(s, identifiers, secrets)]
+    found = [s for s in accounts if complete(s, secrets)] + [s for s in opaque if complete(s, known)]
+    return found + [s for s in endpoints if complete(s, known, secrets)]
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
