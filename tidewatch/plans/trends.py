@@ -1,4 +1,4 @@
-"""Jobs that answer from daily sketches: drifting values and active authors."""
+"""Drifting values, active authors and stories that were posted again."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import sketches as SK
+from tidewatch.operators.stories import reposted
 from tidewatch.plans import common as C
 from tidewatch.plans.quality import new_log
 from tidewatch.session import work_dir
@@ -45,3 +46,9 @@ def active_authors_by_period(spark: SparkSession, folder: str, periods: Sequence
     periods are answered without reading the posts."""
     store = sketches or work_dir(spark, "author-sketches")
     return SK.active_authors(SK.add_new_days(spark, f"{store}/authors", C.posts(spark, folder, sentiment=False), SK.author_sketches), periods)
+
+
+def reposted_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts of the wider crawl whose story was posted more than once, with the
+    story's earliest post, so that one piece of news isn't taken for ten."""
+    return reposted(T.read_table(spark, folder, "story_posts"))
