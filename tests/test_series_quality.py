@@ -194,9 +194,9 @@ def test_conform_table_casts_and_fills_defaults(spark, scratch):
 
     df = spark.createDataFrame([("p1", None, "t", "5"), (None, None, "x", "1")],
                                "id string, run_date date, title string, score string")
-    out = schemas.conform_table(df, "reddit_posts", AS_OF).collect()
-    assert len(out) == 1
-    row = out[0]
+    [row] = schemas.conform_table(df.where("id is not null"), "reddit_posts", AS_OF).collect()
+    with pytest.raises(Exception, match="reddit_posts has a row without id"):
+        schemas.conform_table(df, "reddit_posts", AS_OF).collect()
     assert (row.run_date, row.ai_related, row.score, row.extracted_at) == (AS_OF.date(), False, 5, AS_OF)
     assert schemas.create_table(spark, f"{scratch}/posts", "reddit_posts")
     assert not schemas.create_table(spark, f"{scratch}/posts", "reddit_posts")
@@ -206,11 +206,12 @@ def test_normalize_timestamps_and_filter_flagged(spark):
     from tidewatch.operators import enrich
 
     df = spark.createDataFrame([(1798346604.5, "2026-12-29T01:14:18.123Z", True, 1),
-                                (0.0, "not a date", None, 2), (1.0, None, True, None)],
+                                (0.0, "not a date", None, 2), (1.0, "2026-12-29T10:00:00+02:00", True, None)],
                                "created_utc double, last_updated string, ai_related boolean, score int")
     out = enrich.normalize_timestamps(df, ["created_utc"], ["last_updated"]).collect()
     assert out[0].created_utc == dt.datetime(2026, 12, 27, 4, 43, 24, 500000)
     assert out[0].last_updated == dt.datetime(2026, 12, 29, 1, 14, 18, 123000)
+    assert out[2].last_updated == dt.datetime(2026, 12, 29, 8)
     assert out[1].last_updated is None and out[1].created_utc == dt.datetime(1970, 1, 1)
     assert enrich.filter_flagged(df, not_null=["score"]).count() == 1
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.sentiment import SCORE_DECIMAL, mean_score, with_sentiment
-from tidewatch.operators.enrich import day, latest_rows
+from tidewatch.operators.enrich import day, filter_flagged, latest_rows
 from tidewatch.operators.ranking import global_position, ranked_page, top_k
 
 
@@ -52,14 +52,14 @@ def trending_posts(posts: DataFrame, as_of: dt.datetime, k: int = 10, lexicon=No
 
 def hottest_repos(repos: DataFrame, k: int = 5) -> DataFrame:
     order = [F.col("stars").desc_nulls_first(), F.col("id").asc(), F.col("run_date").asc()]
-    return top_k(repos.where("ai_related"), order, k).select(
+    return top_k(filter_flagged(repos), order, k).select(
         "position", "id", "run_date", "name", "stars", "language",
         F.left(F.col("description"), F.lit(60)).alias("description_preview"))
 
 
 def coin_performance(coins: DataFrame) -> DataFrame:
     order = [F.col("market_cap_rank").asc_nulls_last(), F.col("id").asc(), F.col("run_date").asc()]
-    flagged = coins.where("ai_related").select(
+    flagged = filter_flagged(coins).select(
         "id", "run_date", "name", "symbol", "current_price", "price_change_24h", "market_cap_rank")
     return global_position(flagged, order).select(
         "position", "id", "run_date", "name", "symbol", "current_price", "price_change_24h", "market_cap_rank")
@@ -98,7 +98,7 @@ def language_popularity(repos: DataFrame, latest_only: bool = False) -> DataFram
     if latest_only:
         rows = latest_rows(rows, ["id"], ["run_date"])
     agg = (
-        rows.where(F.col("ai_related") & F.col("language").isNotNull())
+        filter_flagged(rows, not_null=["language"])
         .groupBy("language")
         .agg(F.count(F.lit(1)).alias("repo_count"), F.avg("stars").alias("avg_stars"),
              F.sum("stars").alias("total_stars"))

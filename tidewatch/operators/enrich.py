@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import keywords
 from tidewatch.functions.sentiment import Lexicon, with_sentiment
+from tidewatch.functions.times import from_epoch_seconds, from_iso_text
 
 
 def flag_posts(posts: DataFrame, whole_word: bool = False, out: str = "ai_related") -> DataFrame:
@@ -55,9 +56,11 @@ def filter_recent(df: DataFrame, col: str, as_of: dt.datetime, days: int | None
     return df.where((F.to_date(c) >= F.lit(start)) & (c <= ts(as_of)))
 
 
-def stamp_snapshot(df: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One ``run_date`` and one ``extracted_at`` for a whole batch."""
-    return df.withColumns({"run_date": day(as_of), "extracted_at": ts(as_of)})
+def stamp_snapshot(df: DataFrame, at: dt.datetime | Column) -> DataFrame:
+    """``run_date`` and ``extracted_at`` from one clock for the whole batch, or from
+    each record's own."""
+    moment = at if isinstance(at, Column) else ts(at)
+    return df.withColumns({"run_date": F.to_date(moment), "extracted_at": moment})
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -75,13 +78,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 def normalize_timestamps(df: DataFrame, epoch_cols: Sequence[str] = (), iso_cols: Sequence[str] = ()) -> DataFrame:
     """Epoch seconds (possibly fractional) and ISO-8601 text to zone-less UTC
     timestamps; text that is not a timestamp becomes NULL."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    changes = {}
-    for c in epoch_cols:
-        micros = (F.col(c).cast("decimal(38,6)") * F.lit(1000000)).try_cast("bigint")
-        changes[c] = F.timestamp_add("MICROSECOND", micros, epoch)
-    for c in iso_cols:
-        changes[c] = F.col(c).cast("string").try_cast("timestamp_ntz")
+    changes = {c: from_epoch_seconds(F.col(c)) for c in epoch_cols}
+    changes |= {c: from_iso_text(F.col(c).cast("string")) for c in iso_cols}
     return df.withColumns(changes) if changes else df
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.enrich import ts
+from tidewatch.operators.enrich import filter_recent, ts
 
 
 def freshness(tables: dict[str, DataFrame], as_of: dt.datetime, threshold_hours: float = 25.0) -> DataFrame:
@@ -37,8 +37,7 @@ def freshness(tables: dict[str, DataFrame], as_of: dt.datetime, threshold_hours:
 def quality_rollup(checks: DataFrame, as_of: dt.datetime, hours: float = 24.0) -> DataFrame:
     """Per checked table over the last ``hours``: checks, mean metric, failures,
     and a one-line report."""
-    recent = checks.where((F.col("check_timestamp") >= ts(as_of - dt.timedelta(hours=hours)))
-                          & (F.col("check_timestamp") <= ts(as_of)))
+    recent = filter_recent(checks, "check_timestamp", as_of, hours=hours)
     out = recent.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("total_checks"),
         F.avg("metric_value").alias("avg_metric_value"),
@@ -52,8 +51,7 @@ def quality_rollup(checks: DataFrame, as_of: dt.datetime, hours: float = 24.0) -
 
 def failure_alert(checks: DataFrame, as_of: dt.datetime, hours: float = 24.0, max_failures: int = 5) -> DataFrame:
     """One row: failed checks in the last ``hours`` and whether they exceed the limit."""
-    recent = checks.where((F.col("check_timestamp") >= ts(as_of - dt.timedelta(hours=hours)))
-                          & (F.col("check_timestamp") <= ts(as_of)))
+    recent = filter_recent(checks, "check_timestamp", as_of, hours=hours)
     total = recent.agg(F.count_if(F.col("status") == "FAIL").alias("total_failures"))
     return total.withColumn("alert", F.col("total_failures") > max_failures)
 

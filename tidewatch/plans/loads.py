@@ -40,7 +40,7 @@ def enrich_records(df: DataFrame, source: str, lexicon: Lexicon | DataFrame | No
 
 def records_batch(good: DataFrame, source: str, lexicon: Lexicon | DataFrame | None) -> DataFrame:
     """Accepted page records as snapshot rows with their landing order."""
-    stamped = good.withColumns({"run_date": F.to_date("fetched_at"), "extracted_at": F.col("fetched_at")})
+    stamped = enrich.stamp_snapshot(good, F.col("fetched_at"))
     spec = SPECS[source]
     return enrich_records(stamped, source, lexicon).select(*spec.columns, *SN.ORDER)
 

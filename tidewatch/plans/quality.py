@@ -16,6 +16,7 @@ from tidewatch.operators import series as S
 from tidewatch.plans import common as C
 from tidewatch.plans import series as SP
 from tidewatch.session import work_dir
+from tidewatch.sources.schemas import conform_table
 from tidewatch.sources import tables as T
 from tidewatch.sources import warehouse as W
 
@@ -36,7 +37,7 @@ def new_log(spark: SparkSession) -> str:
 
 def save_results(spark: SparkSession, results: list[tuple], table_name: str, as_of: dt.datetime, log: str) -> None:
     """Append a table's check results to the quality log."""
-    rows = Q.log_rows(spark, results, table_name, as_of)
+    rows = conform_table(Q.log_rows(spark, results, table_name, as_of), "data_quality_metrics", as_of)
     W.append_rows(rows.withColumn("check_date", F.to_date("check_timestamp")), log, "check_date")
 
 

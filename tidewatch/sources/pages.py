@@ -18,9 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ISO 8601 date and time, with or without a fraction and a UTC offset.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from tidewatch.functions.times import from_epoch_seconds, from_iso_text
 
 
 @dataclass(frozen=True)
@@ -121,15 +119,9 @@ def _convert(raw: Column, kind: str) -> Column:
         exact = F.try_variant_get(raw, "$", "decimal(38,10)")
         return F.round(exact, 0).try_cast("bigint")
     if kind == "epoch_seconds":
-        secs = F.try_variant_get(raw, "$", "decimal(38,6)")
-        micros = (secs * F.lit(1000000)).try_cast("bigint")
-        return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH))
+        return from_epoch_seconds(F.try_variant_get(raw, "$", "decimal(38,6)"))
     if kind == "timestamp_text":
-        text = F.try_variant_get(raw, "$", "string")
-        has_zone = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
-        moment = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
-        local = moment.cast("timestamp_ntz")
-        return F.when(text.rlike(TIMESTAMP_PATTERN), F.convert_timezone(F.current_timezone(), F.lit("UTC"), local))
+        return from_iso_text(F.try_variant_get(raw, "$", "string"))
     raise ValueError(kind)
 
 

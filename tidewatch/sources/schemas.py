@@ -69,7 +69,8 @@ def defaults(as_of: dt.datetime) -> dict:
 
 def conform_table(df: DataFrame, table: str, as_of: dt.datetime) -> DataFrame:
     """``df`` in the table's column order and types; absent or NULL columns with
-    a default take it, other absent columns are NULL. Key columns must be set."""
+    a default take it, other absent columns are NULL. A row without a key makes the
+    write fail, so that none is lost unseen."""
     fill = defaults(as_of)
     cols = []
     for field in schema(table).fields:
@@ -81,11 +82,10 @@ def conform_table(df: DataFrame, table: str, as_of: dt.datetime) -> DataFrame:
             value = fill[field.name].cast(field.dataType)
         else:
             value = F.lit(None).cast(field.dataType)
+        if field.name in KEYS[table]:
+            value = F.coalesce(value, F.raise_error(f"{table} has a row without {field.name}").cast(field.dataType))
         cols.append(value.alias(field.name))
-    out = df.select(*cols)
-    for key in KEYS[table]:
-        out = out.where(F.col(key).isNotNull())
-    return out
+    return df.select(*cols)
 
 
 def create_table(spark: SparkSession, path: str, table: str) -> bool:
