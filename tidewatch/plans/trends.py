@@ -1,4 +1,4 @@
-"""Drifting values, active authors and stories that were posted again."""
+"""Drifting values, active authors, reposted stories and turning points."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators import series as S
 from tidewatch.operators import sketches as SK
 from tidewatch.operators.stories import reposted
+from tidewatch.operators.turning_points import turning_points
 from tidewatch.plans import common as C
+from tidewatch.plans import series as SP
 from tidewatch.plans.quality import new_log
 from tidewatch.session import work_dir
 from tidewatch.sources import tables as T
@@ -52,3 +55,19 @@ def reposted_stories(spark: SparkSession, folder: str) -> DataFrame:
     """Posts of the wider crawl whose story was posted more than once, with the
     story's earliest post, so that one piece of news isn't taken for ten."""
     return reposted(T.read_table(spark, folder, "story_posts"))
+
+
+def activity_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When interest in AI turned: the daily AI counts of each source and each
+    community, split into periods of steady trend."""
+    counts = W.stored(SP.daily_ai_counts(spark, folder), "daily-counts")
+    named = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.col(c).alias("value")) for name, c in zip(("posts", "repos", "coins"), S.COUNT_COLS))))
+    sources = counts.select(F.lit("source").alias("kind"), F.col("analysis_date").alias("date"), named.alias("of")).select("kind", "of.name", "date", "of.value")
+    posts = C.posts(spark, folder, sentiment=False).where("subreddit is not null")
+    flagged = posts.groupBy(F.col("subreddit").alias("name"), F.col("run_date").alias("date")).agg(F.count_if("ai_related").alias("value"))
+    flagged = W.stored(flagged, "community-counts")
+    # every community has every date; there is one per day
+    dates = F.array(*(F.lit(r[0]) for r in counts.select("analysis_date").where("analysis_date is not null").collect())).cast("array<date>")
+    grid = flagged.select("name").distinct().select("name", F.explode(dates).alias("date"), F.lit(0).alias("value"))
+    communities = grid.unionByName(flagged).groupBy("name", "date").agg(F.sum("value").alias("value"))
+    return turning_points(sources.unionByName(communities.select(F.lit("community").alias("kind"), "name", "date", "value")))
