@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,16 @@ def catch_up_runs(spark: SparkSession, folder: str, warehouse: str | None = None
     lexicon = C.lexicon(spark, folder)
     pages = {source: T.read_table(spark, folder, name) for source, name in L.PAGE_TABLES.items()}
     paths = {source: L.ensure_table(spark, folder, warehouse, source, lexicon) for source in pages}
-    landed = [df.select(F.to_date("landed_at").alias("day")).distinct() for df in pages.values()]
-    days = sorted(r.day for r in landed[0].union(landed[1]).union(landed[2]).where("day is not null").distinct().collect())
+    landed = reduce(DataFrame.unionByName, [df.select(F.lit(source).alias("source"), F.to_date("landed_at").alias("day")) for source, df in pages.items()])
+    landed = {(r.day, r.source) for r in landed.where("day is not null").distinct().collect()}  # one row per day and source
     report = []
-    for day in days:
+    for day in sorted({day for day, _ in landed}):
         run = f"{warehouse}/_catch_up/{day}"
         finished, dates = W.path_exists(spark, f"{run}/finished"), set()
         for source, path in paths.items():
+            if (day, source) not in landed:
+                report.append((day, source, 0, 0, 0))
+                continue
             counts = _saved_counts(spark, f"{run}/{source}")
             if not finished:
                 # Saved counts are from before the merge; merging again changes nothing.
