@@ -48,6 +48,17 @@ def first_landings(stream: DataFrame, remember: str = REMEMBER) -> DataFrame:
     return arrived.dropDuplicatesWithinWatermark(["page_id"]).drop("_arrived")
 
 
+def save_rejects(spark: SparkSession, rejects: DataFrame, quarantine_dir: str, batch_id: int) -> None:
+    """Quarantine what a micro-batch rejected. Keyed by batch id: a retried
+    micro-batch whose rejects were already saved does not save them again; an
+    unfinished attempt is left aside."""
+    done = [d for d in W.list_dirs(spark, f"{quarantine_dir}/batch={batch_id}")
+            if W.path_exists(spark, f"{d}/_SUCCESS")]
+    if not done:
+        rejects.write.mode("errorifexists").parquet(
+            f"{quarantine_dir}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+
 def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_dir: str,
                        lexicon: Lexicon | DataFrame | None):
     """The foreachBatch function: quarantine rejects, then upsert accepted records.
@@ -59,13 +70,7 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
         checked = P.check_pages(batch, fmt).persist()  # bodies parsed once per micro-batch
         try:
             good, rejects = P.parse_checked(checked, fmt)
-            # Keyed by batch id: a retried micro-batch whose rejects were already
-            # saved does not save them again; an unfinished attempt is left aside.
-            done = [d for d in W.list_dirs(spark, f"{quarantine_dir}/batch={batch_id}")
-                    if W.path_exists(spark, f"{d}/_SUCCESS")]
-            if not done:
-                rejects.write.mode("errorifexists").parquet(
-                    f"{quarantine_dir}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+            save_rejects(spark, rejects, quarantine_dir, batch_id)
             SN.upsert(spark, table, L.records_batch(good, source, lexicon), spec)
         finally:
             checked.unpersist()
