@@ -1,5 +1,5 @@
 """Jobs that go on from where their last run stopped: incidents, profile histories,
-score forecasts and rising posts."""
+score forecasts, deep rankings and rising posts."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import history as H
 from tidewatch.operators import next_scores as N
+from tidewatch.operators.enrich import latest_rows
+from tidewatch.operators.rank_index import build_rank_index, indexed_page
 from tidewatch.plans.common import POST_FLAG_SQL
 from tidewatch.plans.landing import PARSE_POST_PAGES_SQL
 from tidewatch.session import work_dir
@@ -106,6 +108,24 @@ def next_day_scores(spark: SparkSession, folder: str, model: str | None = None,
     return N.predict_scores(new, W.read_table(spark, path)).select("id", "run_date", "first_score", "predicted", "actual")
 
 
+def deep_ranking_page(spark: SparkSession, folder: str, page: int = 4, per_page: int = 25, index: str | None = None) -> DataFrame:
+    """Any page of each community's ranking of posts by score, each post counted once
+    by its newest snapshot. The ranking is indexed once under ``index``; after that
+    a page reads only its own rows, in a community of any size."""
+    order = [F.desc_nulls_last("score"), F.asc("id")]
+    path = index or work_dir(spark, "post-ranking")
+    if not W.table_exists(spark, f"{path}/ranges"):
+        posts = T.read_table(spark, folder, T.POSTS).select("subreddit", "id", "title", "score", "run_date")
+        build_rank_index(latest_rows(posts, ["id"], ["run_date"]), path, ["subreddit"], order)
+    return indexed_page(spark, path, ["subreddit"], order, per_page, page).select("subreddit", "rank", "id", "title", "score")
+
+
+DEEP_RANKING_PAGE_SQL = """WITH latest AS (
+  SELECT * FROM post_snapshots QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date DESC) = 1)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC NULLS LAST, id)::INT AS rank, id, title, score
+FROM latest QUALIFY rank BETWEEN 76 AND 100"""
+
+
 def rising_posts_stream(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """AI posts that take off: what each post gained from one sighting on a landed
     listing page to the next, kept up to date as pages land."""
