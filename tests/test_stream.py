@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -47,6 +48,16 @@ def test_stream_with_restart_equals_batch_load(spark, scratch):
         assert streamed == batch
 
 
+@pytest.mark.parametrize("source", ["coins"])
+def test_landing_table_of_several_files(spark, scratch, source):
+    data = folder("odd")
+    for name in (L.PAGE_TABLES[source], L.SNAPSHOT_TABLES[source], T.LEXICON):
+        T.read_table(spark, data, name).repartition(3).write.parquet(T.table_path(f"{scratch}/data", name))
+    streamed = L.stream_load(spark, f"{scratch}/data", source, f"{scratch}/stream")
+    batch = L.daily_load(spark, data, source, f"{scratch}/batch")
+    assert oracle.rows_of_spark(streamed) == oracle.rows_of_spark(batch)
+
+
 def test_replayed_pages_never_reach_the_merge(spark, scratch, monkeypatch):
     pages = T.read_table(spark, folder("odd"), "coin_pages")
     ids = sorted(r[0] for r in pages.select("page_id").distinct().collect())

@@ -129,10 +129,12 @@ FROM latest QUALIFY rank BETWEEN 76 AND 100"""
 def rising_posts_stream(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """AI posts that take off: what each post gained from one sighting on a landed
     listing page to the next, kept up to date as pages land."""
+    from tidewatch.streaming.ingest import landing_files
     from tidewatch.streaming.rising import follow_scores
 
     schema = T.read_table(spark, folder, T.POST_PAGES).schema
-    return follow_scores(spark, folder, store or work_dir(spark, "rising-posts"), schema, file_glob=f"{T.POST_PAGES}.parquet")
+    landing, names = landing_files(spark, folder, T.POST_PAGES)
+    return follow_scores(spark, landing, store or work_dir(spark, "rising-posts"), schema, file_glob=names)
 
 
 RISING_POSTS_STREAM_SQL = f"""WITH sighted AS (

@@ -105,14 +105,15 @@ def coins_daily_load(spark: SparkSession, folder: str, warehouse: str | None = N
 
 def stream_load(spark: SparkSession, folder: str, source: str, warehouse: str | None = None) -> DataFrame:
     """Stream the landed pages of a source into its snapshot table and return it."""
-    from tidewatch.streaming.ingest import incremental_ingest
+    from tidewatch.streaming.ingest import incremental_ingest, landing_files
 
     warehouse = warehouse or work_dir(spark, "warehouse")
     lexicon = C.lexicon(spark, folder) if source == "posts" else None
     path = ensure_table(spark, folder, warehouse, source, lexicon)
+    landing, names = landing_files(spark, folder, PAGE_TABLES[source])
     incremental_ingest(
-        spark, folder, source, path, f"{warehouse}/_checkpoints/{source}", f"{warehouse}/quarantine/{source}",
-        lexicon, file_glob=f"{PAGE_TABLES[source]}.parquet")
+        spark, landing, source, path, f"{warehouse}/_checkpoints/{source}", f"{warehouse}/quarantine/{source}",
+        lexicon, file_glob=names)
     return SN.read_snapshots(spark, path, SPECS[source])
 
 

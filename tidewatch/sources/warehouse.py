@@ -41,6 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     fs, p = _fs(spark, path)

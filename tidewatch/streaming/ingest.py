@@ -25,12 +25,20 @@ from tidewatch.functions.sentiment import Lexicon
 from tidewatch.plans import loads as L
 from tidewatch.sources import pages as P
 from tidewatch.sources import snapshots as SN
+from tidewatch.sources import tables as T
 from tidewatch.sources import warehouse as W
 
 #: How long after its arrival a page is recognised when it lands again.
 REMEMBER = "30 days"
 
 
+def landing_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds the files of a landing table, and their name there. Spark
+    streams folders only, so a table of one file is picked out of the folder around it."""
+    path = T.table_path(folder, name)
+    return (path, None) if W.is_folder(spark, path) else (folder, f"{name}.parquet")
+
+
 def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None,
                    file_glob: str | None = None) -> DataFrame:
     """Landed page files under ``landing`` as a stream, oldest files first."""
