@@ -13,6 +13,7 @@ from conftest import folder
 from tidewatch.operators import history as H
 from tidewatch.operators import next_scores as N
 from tidewatch.plans import followups
+from tidewatch.sources import tables as T
 from tidewatch.sources.pages import POST_FORMAT, parse_pages
 from tidewatch.streaming.rising import follow_scores
 
@@ -112,6 +113,12 @@ def test_later_snapshots_leave_a_forecast_alone(spark):
     assert {k: v[1] for k, v in predict(new, nothing).items()} == {"a": 10, "b": -3, "c": None, "d": 2_000_000_000}
 
 
+def test_rising_posts_of_a_landing_table_of_several_files(spark, scratch):
+    T.read_table(spark, folder("odd"), T.POST_PAGES).repartition(3).write.parquet(T.table_path(scratch, T.POST_PAGES))
+    found = oracle.rows_of_spark(followups.rising_posts_stream(spark, scratch))
+    assert found and found == oracle.rows_of_spark(followups.rising_posts_stream(spark, folder("odd")))
+
+
 def test_rising_posts_do_not_depend_on_the_order_of_landing(spark, scratch):
     pages = spark.read.parquet(f"{folder('odd')}/post_pages.parquet")
     expected = oracle.rows_of_duck(oracle.duck(folder("odd")), followups.RISING_POSTS_STREAM_SQL)
