@@ -48,7 +48,7 @@ def test_stream_with_restart_equals_batch_load(spark, scratch):
         assert streamed == batch
 
 
-@pytest.mark.parametrize("source", ["coins", "posts"])
+@pytest.mark.parametrize("source", ["coins", "posts", "repos"])
 def test_landing_table_of_several_files(spark, scratch, source):
     data = folder("odd")
     for name in (L.PAGE_TABLES[source], L.SNAPSHOT_TABLES[source], T.LEXICON):
