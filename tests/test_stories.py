@@ -2,6 +2,7 @@ import datetime as dt
 import random
 import re
 
+from tidewatch.operators import stories
 from tidewatch.operators.stories import reposted
 
 
@@ -41,3 +42,24 @@ def test_stories_equal_all_pairs(spark):
     assert got == plain_stories(rows)
     assert len({s for s, _, _ in got.values()}) > 5
     assert reposted(posts.limit(0)).count() == 0
+
+
+def test_compared_titles_grow_with_the_titles(spark, monkeypatch):
+    """A fixed vocabulary, and one title in very many variants."""
+    compared = []
+    matches = stories._matches
+
+    def counted(pairs, *args):
+        compared.append(pairs.distinct().count())
+        return matches(pairs, *args)
+
+    monkeypatch.setattr(stories, "_matches", counted)
+    draw = random.Random(3)
+    start = dt.datetime(2026, 12, 1)
+    titles = [" ".join(draw.sample([f"w{i}" for i in range(200)], 10)) for _ in range(1500)]
+    titles += [f"daily thread for all your questions about models and tools {n}" for n in range(1500)]
+    rows = [(f"p{n:04}", start + dt.timedelta(minutes=n), title, "c") for n, title in enumerate(titles)]
+    posts = spark.createDataFrame(rows, "id string, created_utc timestamp_ntz, title string, subreddit string")
+    got = {r.id: (r.story_id, r.story_posts) for r in reposted(posts).collect()}
+    assert {i: s for i, s in got.items() if i >= "p1500"} == {f"p{n}": ("p1500", 1500) for n in range(1500, 3000)}
+    assert sum(compared) < 5 * len(rows)
