@@ -89,7 +89,9 @@ def catch_up_runs(spark: SparkSession, folder: str, warehouse: str | None = None
             if not finished:
                 # Saved counts are from before the merge; merging again changes nothing.
                 count = None if counts else _counter(spark, SN.read_snapshots(spark, path, L.SPECS[source]), f"{run}/{source}")
-                of_day = pages[source].where(F.to_date("landed_at") == F.lit(day))
+                # a range of the stored column: files without pages of the day are skipped
+                midnight = F.lit(day).cast("timestamp_ntz")
+                of_day = pages[source].where((F.col("landed_at") >= midnight) & (F.col("landed_at") < midnight + F.expr("INTERVAL 1 DAY")))
                 L.load_pages(spark, of_day, source, path, lexicon, f"{warehouse}/quarantine/{source}", count)
                 counts = counts or _saved_counts(spark, f"{run}/{source}")
             dates |= set(counts.run_dates)

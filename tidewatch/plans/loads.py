@@ -69,13 +69,15 @@ def load_pages(spark: SparkSession, pages: DataFrame, source: str, path: str, le
     fmt = P.FORMATS[source]
     # Bodies are parsed once for both the quarantine and the upsert.
     checked = P.check_pages(P.distinct_pages(pages), fmt).persist()
+    good, rejects = P.parse_checked(checked, fmt)
     try:
-        good, rejects = P.parse_checked(checked, fmt)
         W.append_new_rows(spark, rejects, quarantine_dir)
         if before_merge:
+            good.persist()  # typed once for both uses
             before_merge(good)
         SN.upsert(spark, path, records_batch(good, source, lexicon), SPECS[source])
     finally:
+        good.unpersist()
         checked.unpersist()
 
 
