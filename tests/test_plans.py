@@ -28,7 +28,7 @@ def test_no_python_evaluation(spark, job):
 def test_suite_scans_the_table_once(spark):
     df = common.posts(spark, folder("odd"))
     aggs, _ = Q._aggregates(df, Q.POSTS_SUITE, common.RUN_AS_OF)
-    plan = _plan(df.agg(*aggs))
+    plan = _plan(df.agg(*(column for columns in aggs.values() for column in columns)))
     assert plan.count("FileScan") == 1
 
 
