@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from conftest import folder
+from tidewatch.plans import common as C
 from tidewatch.plans import loads as L
 from tidewatch.sources import snapshots as SN
 from tidewatch.sources import tables as T
@@ -85,3 +86,24 @@ def test_replayed_pages_never_reach_the_merge(spark, scratch, monkeypatch):
     incremental_ingest(spark, landing, **run | {"checkpoint": f"{scratch}/other"})
     assert len(merged) > len(ids)
     assert oracle.rows_of_spark(spark.read.parquet(table).drop("run_date")) == before
+
+
+@pytest.mark.parametrize("source", ["posts"])
+def test_micro_batch_is_computed_once(spark, scratch, monkeypatch, source):
+    """Also where nothing stays cached, as on executors that are short of memory."""
+    data = folder("odd")
+    pages = T.read_table(spark, data, L.PAGE_TABLES[source]).dropDuplicates(["page_id"])
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(type(pages), "persist", lambda df, *level: df)
+    lexicon = C.lexicon(spark, data) if source == "posts" else None
+    write = ingest.micro_batch_writer(spark, source, f"{scratch}/table", f"{scratch}/quarantine", lexicon)
+    write(pages.mapInArrow(counted, pages.schema), 0)
+    assert computed.value == pages.count()
+    assert spark.read.parquet(f"{scratch}/table").count() > 0
+    assert not glob.glob(f"{scratch}/_staging/*/*/part-*")  # the pages aren't kept twice

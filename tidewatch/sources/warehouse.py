@@ -19,7 +19,8 @@ A copy that was deleted in part can therefore never be taken for a whole one.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,6 +202,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_once(spark: SparkSession, df: DataFrame, table: str) -> Iterator[DataFrame]:
+    """``df`` computed by a single write and read back, for rows on their way into
+    ``table``. They lie in a new folder beside its staged copies until the block ends."""
+    path = f"{staging_root(table)}-incoming/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        _delete_own(spark, path)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """A report's few rows, computed once for all later uses."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)

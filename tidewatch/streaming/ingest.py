@@ -75,13 +75,17 @@ def micro_batch_writer(spark: SparkSession, source: str, table: str, quarantine_
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fmt = P.FORMATS[source]
-        checked = P.check_pages(batch, fmt).persist()  # bodies parsed once per micro-batch
-        try:
-            good, rejects = P.parse_checked(checked, fmt)
-            save_rejects(spark, rejects, quarantine_dir, batch_id)
-            SN.upsert(spark, table, L.records_batch(good, source, lexicon), spec)
-        finally:
-            checked.unpersist()
+        # Computing a batch also saves which pages have landed. Rejects and records both
+        # need its pages; if two executors computed them at once, each would save its own
+        # copy over the other's, and the stream could not read it again.
+        with W.written_once(spark, batch, table) as pages:
+            checked = P.check_pages(pages, fmt).persist()  # bodies parsed once per micro-batch
+            try:
+                good, rejects = P.parse_checked(checked, fmt)
+                save_rejects(spark, rejects, quarantine_dir, batch_id)
+                SN.upsert(spark, table, L.records_batch(good, source, lexicon), spec)
+            finally:
+                checked.unpersist()
 
     return write
 
