@@ -88,7 +88,7 @@ def test_replayed_pages_never_reach_the_merge(spark, scratch, monkeypatch):
     assert oracle.rows_of_spark(spark.read.parquet(table).drop("run_date")) == before
 
 
-@pytest.mark.parametrize("source", ["posts"])
+@pytest.mark.parametrize("source", ["posts", "repos"])
 def test_micro_batch_is_computed_once(spark, scratch, monkeypatch, source):
     """Also where nothing stays cached, as on executors that are short of memory."""
     data = folder("odd")
